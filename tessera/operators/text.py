@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, NGram, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +31,19 @@ def words(text: Column) -> Column:
     return F.filter(cleaned, lambda w: F.length(w) > 0)
 
 
-def shingles(ws: Column, n: int) -> Column:
-    """Distinct word n-grams (joined with single spaces) of a word array."""
-    idx = F.sequence(F.lit(0), F.size(ws) - n)
-    grams = F.transform(idx, lambda i: F.array_join(F.slice(ws, i + 1, n), " "))
-    return F.when(F.size(ws) >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+def with_shingles(df: DataFrame, text: str, n: int, out: str = "grams") -> DataFrame:
+    """Adds ``out``: the distinct word n-grams (joined with single spaces) of ``text``.
+
+    The words are built once per row and handed to MLlib's ``NGram``, which
+    slides over them in the JVM in linear time.
+    """
+    staged = df.withColumn("_ws", words(F.col(text)))
+    grams = NGram(n=n, inputCol="_ws", outputCol="_ng").transform(staged)
+    return grams.withColumn(out, F.array_distinct("_ng")).drop("_ws", "_ng")
 
 
 def exploded_shingles(df: DataFrame, keys: Sequence[str], text: str, n: int) -> DataFrame:
-    return df.select(*keys, F.explode(shingles(words(F.col(text)), n)).alias("gram"))
+    return with_shingles(df.select(*keys, text), text, n).select(*keys, F.explode("grams").alias("gram"))
 
 
 def source_overlap(docs: DataFrame, doc_keys: Sequence[str], doc_text: str, sources: DataFrame, source_key: str,
@@ -51,7 +55,7 @@ def source_overlap(docs: DataFrame, doc_keys: Sequence[str], doc_text: str, sour
     so the join emits one row per document n-gram, never one per source.
     """
     keys = list(doc_keys)
-    base = docs.select(*keys, shingles(words(F.col(doc_text)), n).alias("grams"))
+    base = with_shingles(docs.select(*keys, doc_text), doc_text, n).select(*keys, "grams")
     totals = base.select(*keys, F.size("grams").alias("n_grams"))
     doc_grams = base.select(*keys, F.explode("grams").alias("gram"))
     src = (exploded_shingles(sources, [source_key], source_text, n)
