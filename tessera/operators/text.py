@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EDGE_NON_ALNUM = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
+WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
 
 def words(text: Column) -> Column:
@@ -99,17 +100,23 @@ def resolve_citations(refs: DataFrame, ref_col: str, sections: DataFrame, order_
     tok = F.regexp_extract(F.col(ref_col), r"(\d+[A-Z]?)", 1)
     r = refs.select(F.col(ref_col).alias("ref"), F.when(tok != "", tok).otherwise(F.col(ref_col)).alias("token"))
     r = r.withColumn("_k", F.lower("token"))
-    exact = sections.groupBy(F.lower(F.col(section_col)).alias("_k")).agg(
-        F.min(F.struct(F.col(order_col).alias("o"), F.col(section_col).alias("s"), F.col(name_col).alias("n")))
-        .alias("_e"))
-    wordy = sections.select(F.struct(F.col(order_col).alias("o"), F.col(section_col).alias("s"),
-                                     F.col(name_col).alias("n")).alias("_w"),
+    entry = F.struct(F.col(order_col).alias("o"), F.col(section_col).alias("s"), F.col(name_col).alias("n"))
+    exact = sections.groupBy(F.lower(F.col(section_col)).alias("_k")).agg(F.min(entry).alias("_e"))
+    texts = [F.lower(F.coalesce(F.col(c), F.lit(""))) for c in other_cols]
+    wordy = sections.select(entry.alias("_w"), F.concat_ws("\n", *texts).alias("_text"),
                             F.explode(F.array_distinct(F.flatten(F.array(*[
-                                F.split(F.lower(F.coalesce(F.col(c), F.lit(""))), r"[^\p{L}\p{N}]+")
-                                for c in other_cols])))).alias("_k")).where(F.col("_k") != "")
-    word_first = wordy.groupBy("_k").agg(F.min("_w").alias("_w"))
-    j = r.join(exact, "_k", "left").join(word_first, "_k", "left")
-    pick = F.coalesce(F.col("_e"), F.col("_w"))
+                                F.split(t, WORD_SPLIT) for t in texts])))).alias("_word")).where(F.col("_word") != "")
+    # A one-word token is an equi-join against the exploded words.
+    word_first = wordy.groupBy(F.col("_word").alias("_k")).agg(F.min("_w").alias("_w1"))
+    # A token of several words joins on its first word; the candidates are
+    # then checked with a whole-phrase, word-bounded match.
+    multi = r.where(~F.col("_k").rlike(r"^[\p{L}\p{N}]+$")).select(
+        "_k", F.regexp_extract("_k", r"^([\p{L}\p{N}]+)", 1).alias("_word")).distinct()
+    bounded = F.concat(F.lit(r"(^|[^\p{L}\p{N}])\Q"), F.col("_k"), F.lit(r"\E($|[^\p{L}\p{N}])"))
+    phrase_first = multi.join(wordy, "_word").where(F.regexp(F.col("_text"), bounded)).groupBy("_k").agg(
+        F.min("_w").alias("_w2"))
+    j = r.join(exact, "_k", "left").join(word_first, "_k", "left").join(phrase_first, "_k", "left")
+    pick = F.coalesce(F.col("_e"), F.col("_w1"), F.col("_w2"))
     return j.select("ref", "token", pick.isNotNull().alias("found"), pick["s"].alias("section"),
                     pick["n"].alias("section_name"))
 

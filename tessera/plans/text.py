@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import text as TX
-from tessera.sources.tables import ROW_COL, read_in_file_order, read_table
+from tessera.sources.tables import file_order, read_in_file_order, read_table
 
 # Maximum grader score per essay set; unknown sets use the default.
 MAX_SCORE_BY_SET = {1: 12, 2: 6, 3: 3, 4: 3, 5: 4, 6: 4, 7: 30, 8: 60}
@@ -79,7 +79,8 @@ SELECT essay_a, essay_b, shared, 100.0 * shared / t.n AS pct_a FROM p JOIN t ON
 
 def resolve_citations_of(spark: SparkSession, folder: str, refs: DataFrame, ref_col: str = "ref") -> DataFrame:
     """Resolve a table of free-text references against the statute sections."""
-    return TX.resolve_citations(refs, ref_col, sections(spark, folder), ROW_COL)
+    s = sections(spark, folder)
+    return TX.resolve_citations(refs, ref_col, s.withColumn("_order", file_order(s)), "_order")
 
 
 def embed_sections(spark: SparkSession, folder: str) -> DataFrame:

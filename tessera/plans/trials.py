@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.json_text import extract_json
 from tessera.functions.scalars import trim_ws
 from tessera.sources.tables import read_table
 
@@ -52,3 +53,27 @@ g AS (SELECT patient_id, trial_id, count(*) AS total, count(*) FILTER (WHERE de
 SELECT patient_id, trial_id, CASE WHEN f THEN 'NOT ELIGIBLE' WHEN uncertain > 0.4 * total THEN 'FURTHER REVIEW NEEDED'
   ELSE 'POTENTIALLY ELIGIBLE' END AS status, total, matched, not_matched, uncertain, mean_confidence FROM g
 """
+
+
+# Fields read from a screening model's JSON answer about one criterion.
+DECISION_SCHEMA = "patient_id bigint, criterion_id string, decision string, confidence double, rationale string"
+FALLBACK_DECISION = "Uncertain"
+
+
+def decision_payloads(replies: DataFrame, column: str = "reply") -> DataFrame:
+    """Recover each reply's JSON decision and type its fields.
+
+    A reply whose object cannot be recovered, or lacks a decision, falls back
+    to an ``Uncertain`` decision with no confidence, so it counts toward
+    further review in :func:`eligibility_rollup` instead of being lost.
+    """
+    parsed = extract_json(replies, column, DECISION_SCHEMA, out="answer", required=("decision",))
+    ok = F.col("answer_ok")
+    return parsed.select(
+        *replies.columns,
+        F.col("answer_method").alias("method"),
+        ok.alias("recovered"),
+        F.when(ok, F.col("answer.decision")).otherwise(F.lit(FALLBACK_DECISION)).alias("decision"),
+        F.when(ok, F.col("answer.confidence")).alias("confidence"),
+        F.when(ok, F.col("answer.rationale")).alias("rationale"),
+    )
