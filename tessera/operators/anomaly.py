@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.quantiles import exact_quantiles
+
 EULER = 0.5772156649015329
 
 TREE_SCHEMA = T.StructType([
@@ -132,7 +134,7 @@ def isolation_forest(df: DataFrame, features: Sequence[str], key: str, trees: in
     with it before fitting and scoring.
     """
     cols = list(features)
-    meds = df.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in cols]).first()
+    meds = {c: m[0] for c, m in exact_quantiles(df, cols, [0.5]).items()}
     filled = df.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(meds[c] if meds[c] is not None else 0.0))
                               .alias(c) for c in cols])
     forest = fit_forest(filled, cols, key, trees, sample_size, seed)

@@ -3,9 +3,9 @@ quality dimensions.
 
 Statistics are computed with one wide aggregate per pass and brought to the
 driver as a handful of numbers per column; rows never leave the executors.
-Exact percentiles use Spark's ``percentile``, whose buffer is a map from
-distinct value to count, so its memory grows with the number of distinct
-values of a column, not with its rows.
+Exact quantiles come from :mod:`tessera.operators.quantiles`, which narrows
+each wanted rank with bucketed counts instead of gathering a column's values
+in one aggregation buffer.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.scalars import BOOLEAN_TOKENS, SENTINELS, null_if_sentinel, severity, trim_ws
+from tessera.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -199,8 +200,8 @@ def quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float |
     """Linearly interpolated Q1 and Q3 of the non-null values of each column."""
     if not columns:
         return {}
-    r = df.agg(*[F.percentile(F.col(q(c)).cast("double"), [0.25, 0.75]).alias(c) for c in columns]).first()
-    return {c: (tuple(r[c]) if r[c] is not None else (None, None)) for c in columns}
+    qs = exact_quantiles(df, columns, [0.25, 0.75])
+    return {c: (qs[c][0], qs[c][1]) for c in columns}
 
 
 def iqr_bounds(df: DataFrame, columns: Sequence[str], multiplier: float = 1.5) -> dict[str, tuple]:
@@ -344,8 +345,8 @@ def column_profile(df: DataFrame, types: dict[str, str] | None = None, top_k: in
     numeric = df.select(*[F.col(q(c)).cast("double").alias(c) for c in nums]) if nums else None
     stats = {}
     if numeric is not None:
-        r = numeric.agg(*[F.struct(F.avg(c).alias("mean"), F.percentile(c, 0.5).alias("median"),
-                                   F.min(c).alias("min"), F.max(c).alias("max"),
+        medians = exact_quantiles(numeric, nums, [0.5])
+        r = numeric.agg(*[F.struct(F.avg(c).alias("mean"), F.min(c).alias("min"), F.max(c).alias("max"),
                                    F.stddev_samp(c).alias("std"), F.skewness(c).alias("skew_pop"),
                                    F.count(c).alias("n")).alias(c) for c in nums]).first()
         bounds = iqr_bounds(numeric, nums)
@@ -356,7 +357,7 @@ def column_profile(df: DataFrame, types: dict[str, str] | None = None, top_k: in
             skew = 0.0
             if n > 2 and s["skew_pop"] is not None and s["skew_pop"] == s["skew_pop"]:
                 skew = s["skew_pop"] * (n * (n - 1)) ** 0.5 / (n - 2)
-            stats[c] = (s["mean"], s["median"], s["min"], s["max"], s["std"], skew, int(outs[c]))
+            stats[c] = (s["mean"], medians[c][0], s["min"], s["max"], s["std"], skew, int(outs[c]))
     recs = []
     for c in cols:
         st = stats.get(c, (None,) * 7)

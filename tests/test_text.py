@@ -74,3 +74,23 @@ def test_sample_is_seeded_and_bounded(spark, sf01):
     for r in a:
         got[r["essay_set"]] = got.get(r["essay_set"], 0) + 1
     assert got == dict(zip(sizes.essay_set, sizes.n))
+
+
+def test_citations_exact_then_whole_word_then_phrase(spark):
+    from tessera.operators.text import resolve_citations
+    # A made-up code of three sections.
+    sections = spark.createDataFrame([
+        (1, "I", "General", "12", "Theft", "Whoever takes property, see section 40A."),
+        (2, "I", "General", "40A", "Robbery", "Theft with force; what is theft is defined in 12."),
+        (3, "II", "Other", "7", "Cheating", "Deceiving a person; section 120 applies."),
+    ], "o int, chapter string, chapter_name string, section string, section_name string, description string")
+    refs = spark.createDataFrame([("Section 12",), ("sec 40a",), ("s. 120",), ("what is theft",),
+                                  ("see 1",), ("sec. 9999",)], "ref string")
+    got = {r["ref"]: r for r in resolve_citations(refs, "ref", sections, "o").collect()}
+    assert (got["Section 12"]["token"], got["Section 12"]["section"]) == ("12", "12")
+    # The token keeps only an upper-case suffix, so "40a" falls back to whole-word search for "40".
+    assert got["sec 40a"]["token"] == "40" and not got["sec 40a"]["found"]
+    assert got["s. 120"]["section"] == "7"
+    assert got["what is theft"]["section"] == "40A" and got["what is theft"]["found"]
+    assert not got["see 1"]["found"] and got["see 1"]["section"] is None
+    assert not got["sec. 9999"]["found"]
