@@ -24,9 +24,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 MAX_PASSES = 16
 
 
@@ -147,3 +149,73 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
 
 def exact_median(df: DataFrame, column: str) -> float | None:
     return exact_quantiles(df, [column], [0.5])[column][0]
+
+
+def grouped_quantiles(df: DataFrame, value: str, keys: Sequence[str], probs: Sequence[float],
+                      buckets: int = 4096, broadcast_groups: int = 100_000) -> DataFrame:
+    """``(*keys, quantiles)``: linearly interpolated quantiles of ``value`` per
+    group, one array element per ``prob``; rows with a null key form no group.
+
+    The same rank selection as :func:`exact_quantiles`, with the per-target
+    state kept in a small DataFrame (a few rows per group) instead of on the
+    driver. A group holding a large share of all rows is split across
+    ``buckets`` grouped counts in every pass, so no task receives its values.
+    The state is broadcast to the scan when there are at most
+    ``broadcast_groups`` groups, otherwise joined by key.
+    """
+    kc = [f"_k{i}" for i in range(len(keys))]
+    v = F.col(f"`{value}`").cast("double")
+    base = df.select(*[F.col(f"`{k}`").alias(c) for k, c in zip(keys, kc)], v.alias("_v")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v"))
+    for c in kc:
+        base = base.where(F.col(c).isNotNull())
+    stats = base.groupBy(*kc).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
+                                  F.max("_v").alias("_hi"))
+    plan = stats.select(*kc, "_n", "_lo", "_hi", F.explode(F.array(*[
+        F.struct(F.lit(j).alias("j"), F.floor((F.col("_n") - 1) * F.lit(float(p))).cast("long").alias("k0"),
+                 ((F.col("_n") - 1) * F.lit(float(p)) - F.floor((F.col("_n") - 1) * F.lit(float(p)))).alias("f"))
+        for j, p in enumerate(probs)])).alias("t")).select(
+        *kc, "_n", "_lo", "_hi", "t.j", "t.k0", F.least(F.col("t.k0") + 1, F.col("_n") - 1).alias("k1"), "t.f")
+    plan = plan.cache()
+    n_groups = stats.count()
+    ranks = plan.select(*kc, F.explode(F.array("k0", "k1")).alias("rank"), "_n", "_lo", "_hi").distinct()
+    state = ranks.select(*kc, "rank", F.col("rank").alias("r"), F.col("_lo").alias("lo"), F.col("_hi").alias("hi"),
+                         F.col("_n").alias("cnt"), F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("val"))
+    state = cut_lineage(state)
+    small_state = n_groups <= broadcast_groups
+
+    def attach(targets: DataFrame) -> DataFrame:
+        t = F.broadcast(targets) if small_state else targets
+        return base.join(t, kc).where(F.col("_v").between(F.col("lo"), F.col("hi")))
+
+    for _ in range(MAX_PASSES + 1):
+        open_ = state.where(F.col("val").isNull())
+        if open_.count() == 0:
+            break
+        settled = state.where(F.col("val").isNotNull())
+        fetch = open_.where(F.col("cnt") <= buckets)
+        split = open_.where(F.col("cnt") > buckets)
+        w = Window.partitionBy(*kc, "rank").orderBy("_v")
+        picked = attach(fetch).withColumn("_rn", F.row_number().over(w) - 1).where(F.col("_rn") == F.col("r")).select(
+            *kc, "rank", "r", "lo", "hi", "cnt", F.col("_v").alias("val"))
+        b = F.least(F.floor((F.col("_v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * buckets),
+                    F.lit(buckets - 1)).cast("int")
+        hist = attach(split).groupBy(*kc, "rank", "r", b.alias("_b")).agg(
+            F.count(F.lit(1)).alias("_nb"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
+        wc = Window.partitionBy(*kc, "rank").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        hist = hist.withColumn("_cum", F.sum("_nb").over(wc))
+        chosen = hist.where((F.col("_cum") - F.col("_nb") <= F.col("r")) & (F.col("r") < F.col("_cum"))).select(
+            *kc, "rank", (F.col("r") - (F.col("_cum") - F.col("_nb"))).alias("r"), F.col("_mn").alias("lo"),
+            F.col("_mx").alias("hi"), F.col("_nb").alias("cnt"),
+            F.when(F.col("_mn") == F.col("_mx"), F.col("_mn")).alias("val"))
+        # The state is a few rows per group; checkpointing it keeps the plan of
+        # pass n from embedding passes 1..n-1.
+        state = cut_lineage(settled.unionByName(picked).unionByName(chosen))
+    vals = state.select(*kc, "rank", "val")
+    lo_v = vals.select(*kc, F.col("rank").alias("k0"), F.col("val").alias("_x0"))
+    hi_v = vals.select(*kc, F.col("rank").alias("k1"), F.col("val").alias("_x1"))
+    q = plan.join(lo_v, [*kc, "k0"]).join(hi_v, [*kc, "k1"]).select(
+        *kc, "j", (F.col("_x0") + F.col("f") * (F.col("_x1") - F.col("_x0"))).alias("_q"))
+    out = q.groupBy(*kc).agg(F.sort_array(F.collect_list(F.struct("j", "_q"))).alias("_qs"))
+    return out.select(*[F.col(c).alias(k) for c, k in zip(kc, keys)],
+                      F.transform("_qs", lambda s: s["_q"]).alias("quantiles"))

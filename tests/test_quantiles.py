@@ -31,3 +31,20 @@ def test_single_value_and_empty_table(spark):
     assert exact_quantiles(one, ["x"], [0.25, 0.5]) == {"x": [2.5, 2.5]}
     empty = spark.createDataFrame([], "x double")
     assert exact_quantiles(empty, ["x"], [0.5]) == {"x": [None]}
+
+
+@pytest.mark.parametrize("buckets,broadcast_groups", [(2, 100), (5, 0), (4096, 100)])
+def test_grouped_matches_numpy(spark, buckets, broadcast_groups):
+    from tessera.operators.quantiles import grouped_quantiles
+    rng = np.random.default_rng(11)
+    rows = [("hot", float(x)) for x in rng.normal(size=400)] + [("hot", 2.0)] * 30
+    rows += [("one", 4.0), ("pair", 1.0), ("pair", 3.0), ("allnull", None), (None, 9.0)]
+    rows += [("ties", 1.0)] * 5 + [("ties", 2.0)] * 5
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r["quantiles"] for r in
+           grouped_quantiles(df, "x", ["g"], [0.5, 0.25, 0.9], buckets=buckets,
+                             broadcast_groups=broadcast_groups).collect()}
+    assert set(got) == {"hot", "one", "pair", "ties"}
+    for g in got:
+        arr = np.array([x for k, x in rows if k == g and x is not None])
+        assert np.allclose(got[g], np.quantile(arr, [0.5, 0.25, 0.9]), atol=1e-9), (g, got[g])
