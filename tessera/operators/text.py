@@ -195,7 +195,9 @@ DIFF_SCHEMA = T.StructType([
 def word_diff(pairs: DataFrame) -> DataFrame:
     """Runs of equal / replace / delete / insert words between ``old`` and
     ``new`` texts (split on white space). Identical texts are answered in the
-    JVM with one equal run; only changed pairs go to ``difflib``."""
+    JVM with one equal run; only changed pairs go to ``difflib``, with its
+    default heuristic that treats very frequent words as junk when matching
+    long texts, so each diff stays near linear in the text length."""
     same = pairs.where(F.col("old").eqNullSafe(F.col("new")))
     nwords = F.size(F.filter(F.split(F.trim(F.col("old")), r"\s+"), lambda w: F.length(w) > 0))
     equal = same.select("essay_id", "from_revision", "to_revision", F.lit(1).alias("run"), F.lit("equal").alias("op"),
@@ -208,13 +210,17 @@ def word_diff(pairs: DataFrame) -> DataFrame:
             out = []
             for r in pdf.itertuples(index=False):
                 a, b = (r.old or "").split(), (r.new or "").split()
-                sm = difflib.SequenceMatcher(None, a, b, autojunk=False)
+                sm = difflib.SequenceMatcher(None, a, b)
                 for i, (tag, i1, i2, j1, j2) in enumerate(sm.get_opcodes(), start=1):
                     out.append((r.essay_id, r.from_revision, r.to_revision, i, tag, i1, i2, j1, j2,
                                 " ".join(a[i1:i2]), " ".join(b[j1:j2])))
             yield pd.DataFrame(out, columns=[f.name for f in DIFF_SCHEMA.fields])
 
-    diffs = changed.select("essay_id", "from_revision", "to_revision", "old", "new").mapInPandas(run, DIFF_SCHEMA)
+    # Diffing is CPU work in Python: spread the changed pairs over every core
+    # rather than the few partitions a small shuffle is coalesced into.
+    spread = changed.select("essay_id", "from_revision", "to_revision", "old", "new").repartition(
+        pairs.sparkSession.sparkContext.defaultParallelism, "essay_id", "from_revision")
+    diffs = spread.mapInPandas(run, DIFF_SCHEMA)
     return diffs.unionByName(equal.select(*[F.col(f.name).cast(f.dataType) for f in DIFF_SCHEMA.fields]))
 
 
