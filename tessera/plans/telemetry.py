@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from tessera.operators import telemetry as TL
 from tessera.session import job_dir
 from tessera.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 AS_OF = "2026-04-01"
 CLEAN_COLUMNS = ["node_id", "timestamp", "latitude", "longitude", "voltage_v", "current_a", "power_w",
                  "brightness_pct", "road_type"]
@@ -24,12 +21,8 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_power_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable readings: no null measure, exact repeats kept once; the dropped count is logged."""
-    raw = readings(spark, folder)
-    kept = TL.clean_readings(raw)
-    dropped = raw.count() - kept.count()
-    log.info("clean_power_readings dropped %d rows", dropped)
-    return kept.select(*CLEAN_COLUMNS)
+    """Usable readings: no null measure, exact repeats kept once."""
+    return TL.clean_readings(readings(spark, folder).select(*CLEAN_COLUMNS))
 
 
 CLEAN_POWER_READINGS_SQL = """
@@ -41,8 +34,13 @@ FROM (SELECT DISTINCT * FROM light_readings WHERE node_id IS NOT NULL AND timest
 
 
 def device_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-device features over all readings, exact repeats counted once."""
-    return TL.device_features(readings(spark, folder).dropDuplicates())
+    """Per-device features over all readings, exact repeats counted once.
+
+    Rows that agree on device and time are copies, so repeats are dropped on
+    that key after pruning to the columns the features use; the key spreads a
+    busy device over many tasks before the per-device aggregate combines it.
+    """
+    return TL.device_features(readings(spark, folder).select(*CLEAN_COLUMNS).dropDuplicates(["node_id", "timestamp"]))
 
 
 def _first_sql(col: str) -> str:
@@ -186,7 +184,7 @@ def streetlight_fault_job(spark: SparkSession, folder: str, as_of: str = AS_OF)
     forest, classify faults of the anomalous devices, issue their work orders
     and compare the classification with the field labels. One row per device.
     """
-    clean = TL.clean_readings(readings(spark, folder))
+    clean = TL.clean_readings(readings(spark, folder).select(*CLEAN_COLUMNS))
     feats = TL.device_features(clean).cache()
     scaled = TL.standard_scale(feats, TL.FEATURES, "node_id", suffix="")
     scores = anomaly.isolation_forest(scaled, TL.FEATURES, "node_id")

@@ -38,7 +38,10 @@ def eligibility_rollup(decisions: DataFrame, keys=("patient_id", "trial_id"), re
 
 def trial_eligibility_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Eligibility status per patient and trial, repeated decision rows counted once."""
-    return eligibility_rollup(read_table(spark, folder, "trial_decisions").dropDuplicates())
+    # Rows that share patient and criterion are copies of one decision.
+    d = read_table(spark, folder, "trial_decisions").select("patient_id", "trial_id", "criterion_id", "type",
+                                                            "decision", "confidence")
+    return eligibility_rollup(d.dropDuplicates(["patient_id", "criterion_id"]))
 
 
 TRIAL_ELIGIBILITY_ROLLUP_SQL = r"""
