@@ -45,4 +45,10 @@ def cut_lineage(df):
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint recomputes its input unless the input is
+    # persisted; keep it for the duration of the write only.
+    staged = df.persist()
+    try:
+        return staged.checkpoint(eager=True)
+    finally:
+        staged.unpersist()
