@@ -48,3 +48,18 @@ def test_grouped_matches_numpy(spark, buckets, broadcast_groups):
     for g in got:
         arr = np.array([x for k, x in rows if k == g and x is not None])
         assert np.allclose(got[g], np.quantile(arr, [0.5, 0.25, 0.9]), atol=1e-9), (g, got[g])
+
+
+def test_grouped_median_fill_fallbacks(spark):
+    from tessera.operators.cleaning import grouped_median_fill
+    rows = [("a", 1.0), ("a", 3.0), ("a", None), ("b", None), ("b", None), (None, None), (None, 10.0),
+            ("a ", None), ("a ", 7.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    def key(t):
+        return tuple((v is None, str(v)) for v in t)
+
+    got = sorted(((r["g"], r["x"], r["f"]) for r in grouped_median_fill(df, "x", ["g"], "f").collect()), key=key)
+    glob = float(np.median([1.0, 3.0, 10.0, 7.0]))
+    want = sorted([("a", 1.0, 1.0), ("a", 3.0, 3.0), ("a", None, 2.0), ("b", None, glob), ("b", None, glob),
+                   (None, None, glob), (None, 10.0, 10.0), ("a ", None, 7.0), ("a ", 7.0, 7.0)], key=key)
+    assert got == want
