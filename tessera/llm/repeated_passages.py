@@ -70,17 +70,25 @@ def phrases(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return text, starts - (ends - sizes)[text], strings, low[starts]
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers byte by byte of equal weight, which compresses well; strings as they stand."""
+    return values.tobytes() if values.dtype.kind in "VS" else np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
 def rows_by(key: np.ndarray, **columns: np.ndarray | list) -> pa.Table:
     """A table with a row for each value of ``key``: its entries of every column, as bytes."""
     order = np.argsort(key, kind="stable")
     values, at = np.unique(key[order], return_index=True)
     sides = [*at.tolist(), len(order)]
-    packed = {name: [v[a:b].tobytes() for a, b in zip(sides, sides[1:])] for name, column in columns.items() for v in [column[order]]}
+    packed = {name: [pack(v[a:b]) for a, b in zip(sides, sides[1:])] for name, column in columns.items() for v in [column[order]]}
     return pa.table({"part": pa.array(values, pa.int64())} | {n: pa.array(v, pa.binary()) for n, v in packed.items()})
 
 
 def unpacked(table: pa.Table, column: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+    values, width = table.column(column).to_pylist(), np.dtype(kind).itemsize
+    if not kind.startswith("S"):
+        values = [np.frombuffer(v, np.uint8).reshape(width, -1).T.tobytes() for v in values]
+    return np.frombuffer(b"".join(values), kind)
 
 
 class Part:
@@ -141,14 +149,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         for ids, _, base, (k, start, _, trigger) in Part(table).parsed():
             found.append((ids[k], base[k] + start, trigger))
         doc, at, trigger = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
-        short = trigger.view(np.uint8).reshape(-1, 8)[:, 3:]  # 40 bits beside the bucket: a chance match only costs work
-        return rows_by((trigger % np.uint64(buckets)).astype(np.int64), doc=doc, at=at.astype(np.int32), trigger=short)
+        short = trigger.view(np.uint8).reshape(-1, 8)[:, 4:]  # 32 bits beside the bucket: a chance match only costs work
+        return rows_by((trigger % np.uint64(buckets)).astype(np.int64), doc=doc, at=at.astype(np.int32), trigger=np.ascontiguousarray(short).view(np.uint32).ravel())
 
     def shared(table: pa.Table) -> pa.Table:
         doc, at = unpacked(table, "doc", "i8"), unpacked(table, "at", "i4")
-        wide = np.zeros((len(doc), 8), np.uint8)
-        wide[:, 3:] = unpacked(table, "trigger", "u1").reshape(-1, 5)
-        trigger = wide.view(np.uint64).ravel()
+        trigger = unpacked(table, "trigger", "u4")
         order = np.argsort(trigger)
         trigger, doc, at = trigger[order], doc[order], at[order]
         first = np.flatnonzero(np.r_[True, trigger[1:] != trigger[:-1]])

@@ -20,6 +20,8 @@ THRESHOLD = 0.7
 #: Labelled documents that the linear model is fitted on, at most.
 TRAINING_DOCS = 20_000
 FEATURES = 600
+#: Distinct words, and restored pieces, that a worker keeps in memory.
+WORDS_HELD = 30_000
 #: Letters of a word's beginning that count as its stem.
 STEMS = (4, 5, 6, 7)
 #: A mark says that a text has a stem so many times, or once in so many words.
@@ -41,15 +43,21 @@ DISGUISED = re.compile(r"(?<!\w)\w(?:[ ._~-]{1,2}[\w@$!|+*](?!\w)){2,}"
 def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
     """``gram, n``: character trigrams of all Latin words, with spaces around each word."""
     def count(batches):
-        grams: Counter = Counter()
-        for batch in batches:
-            words: Counter = Counter()
-            for value in batch.column(0).to_pylist():
-                words.update(LATIN.findall((value or "").lower()))
+        grams, words = Counter(), Counter()
+
+        def flush():
             for word, n in words.items():
                 padded = f"  {word} "
                 for k in range(len(word) + 1):
                     grams[padded[k:k + 3]] += n
+            words.clear()
+
+        for batch in batches:
+            for value in batch.column(0):
+                words.update(LATIN.findall((value.as_py() or "").lower()))
+                if len(words) > WORDS_HELD:
+                    flush()
+        flush()
         yield pa.RecordBatch.from_arrays([pa.array(list(grams), pa.string()), pa.array(list(grams.values()), pa.int64())], names=["gram", "n"])
 
     return docs.select(text).mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -101,7 +109,7 @@ class Restorer:
         while path:
             path, letter = path
             letters.append(letter)
-        if len(self.known) > 200_000:
+        if len(self.known) > WORDS_HELD:
             self.known.clear()
         self.known[piece] = words = tuple("".join(reversed(letters)).split())
         return words
@@ -205,7 +213,7 @@ def add_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score", tex
     """``docs`` plus a toxicity score between 0 and 1. Null and empty texts get the score of a text without any telling word."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     index = docs.columns.index(text)
-    return annotate(docs, f"`{name}` double", lambda batch: [pa.array([shared.value.score(t) for t in batch.column(index).to_pylist()], pa.float64())])
+    return annotate(docs, f"`{name}` double", lambda batch: [pa.array([shared.value.score(t.as_py()) for t in batch.column(index)], pa.float64())])
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
