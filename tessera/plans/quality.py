@@ -17,6 +17,7 @@ from tessera.operators import cleaning as C
 from tessera.operators import fuzzy
 from tessera.operators import profile as P
 from tessera.operators import quality as Q
+from tessera.session import fresh_dir
 from tessera.sources.tables import FILE_COL, ROW_COL, read_in_file_order, read_table
 
 PRICE_COLUMNS = ["date", "state", "district", "market", "commodity", "variety", "min_price", "max_price",
@@ -167,11 +168,37 @@ def recommend_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Proposed cleaning actions for the price feed."""
     norm, prof = _price_profile(spark, folder)
     text = [c for c in norm.columns if dict(norm.dtypes)[c] == "string"]
-    distinct = {s["column_name"]: 2 for s in prof.column_stats}
+    counts = norm.agg(*[F.approx_count_distinct(F.col(c)).alias(c) for c in norm.columns]).first().asDict()
+    distinct = {s["column_name"]: counts[s["column_name"]] for s in prof.column_stats}
     recs = Q.recommend(prof, Q.text_numeric_share(norm, text), distinct)
     return spark.createDataFrame(recs, "column_name string, action string, priority string, reason string")
 
 
+def drop_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the clear-sky temperatures hold at most one value; the table is written without them."""
+    df = read_table(spark, folder, "surface_temps").where("cloud_mask = 'Clear'")
+    counts = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in df.columns]).first().asDict()
+    df.drop(*[c for c, n in counts.items() if n <= 1]).write.parquet(fresh_dir(spark, "without_constants"))
+    return spark.createDataFrame([(c, n, n <= 1) for c, n in counts.items()], "column_name string, n_distinct long, dropped boolean")
+
+
+DROP_CONSTANT_COLUMNS_SQL = "WITH t AS (SELECT * FROM surface_temps WHERE cloud_mask = 'Clear'), n AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct FROM t"
+    for c in ("location", "category", "latitude", "longitude", "date", "lst_kelvin", "cloud_mask")) + ") SELECT *, n_distinct <= 1 AS dropped FROM n"
+
+
+def clamp_negative_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Lot quantities with impossible negative amounts set to zero."""
+    lots = read_table(spark, folder, "produce_lots").select("lot_id", "quantity_kg", F.col("quantity_kg").alias("quantity_kg_clamped"))
+    return C.clamp_negative_values(lots, "quantity_kg_clamped").withColumn("affected", F.coalesce(F.col("quantity_kg") < 0, F.lit(False)))
+
+
+CLAMP_NEGATIVE_VALUES_SQL = """
+SELECT lot_id, quantity_kg, CASE WHEN quantity_kg < 0 THEN 0 ELSE quantity_kg END AS quantity_kg_clamped,
+  coalesce(quantity_kg < 0, false) AS affected FROM produce_lots
+"""
+
+
 def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """30-bin histogram of land-surface temperature."""
     return P.histogram(read_table(spark, folder, "surface_temps"), "lst_kelvin", 30)
@@ -396,7 +423,7 @@ def apply_cleaning_recipe(spark: SparkSession, folder: str, steps=None) -> DataF
     logged and leaves the table unchanged.
     """
     df = P.normalize_sentinels(read_table(spark, folder, "commodity_prices"))
-    from tessera.session import cut_lineage
+    from tessera.session import fresh_dir, cut_lineage
 
     _, log = C.apply_recipe(df, steps or PRICE_RECIPE, checkpoint=cut_lineage)
     return C.recipe_log_frame(spark, log)

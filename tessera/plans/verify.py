@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import drift as D
+from tessera.operators.series import column_literal
 from tessera.sources.tables import read_table
 
 DRIFT_COLUMNS = ["voltage_v", "current_a", "power_w", "brightness_pct"]
@@ -13,8 +14,7 @@ DRIFT_COLUMNS = ["voltage_v", "current_a", "power_w", "brightness_pct"]
 
 def split_by_span(df: DataFrame, ts: str, days: int) -> tuple[DataFrame, DataFrame]:
     """Rows in the first ``days`` of the table's own time span, and the rest."""
-    start = df.agg(F.min(ts)).first()[0]
-    cut = F.lit(start) + F.expr(f"INTERVAL {int(days)} DAYS")
+    cut = column_literal(df, F.min(ts), ts) + F.expr(f"INTERVAL {int(days)} DAYS")
     return df.where(F.col(ts) < cut), df.where(F.col(ts) >= cut)
 
 

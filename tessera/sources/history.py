@@ -11,10 +11,12 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "run_id string, step int, action string, args_json string, reason string, logged_at timestamp"
+DELETED_SCHEMA = "run_id string, deleted_at timestamp"
 PROFILE_SCHEMA = "run_id string, step int, profile_json string, logged_at timestamp"
 
 
@@ -22,19 +24,20 @@ class History:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
-        self._made: set[str] = set()
 
     # Snapshots
     def snapshot_path(self, run: str, step: int) -> str:
         return f"{self.base}/snapshots/{run}/step={int(step)}"
 
     def save(self, run: str, step: int, df: DataFrame) -> str:
+        """Write a run's table at ``step``. The id of a deleted run can't be used again."""
+        self._require(run)
         path = self.snapshot_path(run, step)
         df.write.mode("overwrite").parquet(path)
-        self._made.add(f"{self.base}/snapshots/{run}")
         return path
 
     def load(self, run: str, step: int) -> DataFrame:
+        self._require(run)
         return self.spark.read.parquet(self.snapshot_path(run, step))
 
     def rollback(self, run: str, step: int) -> DataFrame:
@@ -44,6 +47,8 @@ class History:
         return self.load(run, step - 1)
 
     def steps(self, run: str) -> list[int]:
+        if self.is_deleted(run):
+            return []
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(f"{self.base}/snapshots/{run}")
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -54,17 +59,33 @@ class History:
 
     def all_snapshots(self, run: str) -> DataFrame:
         """Every saved step of a run, with its ``step`` number as a column."""
+        self._require(run)
         return self.spark.read.parquet(f"{self.base}/snapshots/{run}")
 
     def delete_run(self, run: str) -> None:
-        """Remove a run's snapshots. Only runs saved through this object are removed."""
-        path = f"{self.base}/snapshots/{run}"
-        if path not in self._made:
-            raise PermissionError(f"{path} was not written by this history object; refusing to delete it")
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-        self._made.discard(path)
+        """Delete a run, whichever session saved it: its snapshots, actions and profiles can't be read any more.
+
+        The deletion is one more appended row, so other runs are not touched, and
+        deleting twice changes nothing. The files stay for the store's own
+        retention rules to remove.
+        """
+        if not self.is_deleted(run):
+            row = self.spark.createDataFrame([(run,)], "run_id string").withColumn("deleted_at", F.current_timestamp())
+            row.write.mode("append").parquet(self.deleted_path)
+
+    @property
+    def deleted_path(self) -> str:
+        return f"{self.base}/deleted"
+
+    def is_deleted(self, run: str) -> bool:
+        return not self._existing(self.deleted_path, DELETED_SCHEMA).where(F.col("run_id") == run).isEmpty()
+
+    def _require(self, run: str) -> None:
+        if self.is_deleted(run):
+            raise LookupError(f"run {run} was deleted")
+
+    def _kept(self, path: str, schema: str) -> DataFrame:
+        return self._existing(path, schema).join(self._existing(self.deleted_path, DELETED_SCHEMA), "run_id", "left_anti")
 
     # Log
     @property
@@ -78,7 +99,9 @@ class History:
     def _existing(self, path: str, schema: str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def log_actions(self, run: str, actions: Sequence[tuple[int, str, dict, str]]) -> int:
@@ -108,11 +131,11 @@ class History:
         return n
 
     def actions(self, run: str | None = None) -> DataFrame:
-        df = self._existing(self.log_path, LOG_SCHEMA)
+        df = self._kept(self.log_path, LOG_SCHEMA)
         return df.where(F.col("run_id") == run) if run else df
 
     def latest_profiles(self) -> DataFrame:
         """The profile of the highest step per run, newest run first."""
-        p = self._existing(self.profile_path, PROFILE_SCHEMA)
+        p = self._kept(self.profile_path, PROFILE_SCHEMA)
         return p.groupBy("run_id").agg(F.max("step").alias("step"), F.max_by("profile_json", "step").alias(
             "profile_json"), F.max("logged_at").alias("logged_at")).orderBy(F.desc("logged_at"))
