@@ -22,6 +22,8 @@ TRAINING_DOCS = 20_000
 FEATURES = 600
 #: Distinct words, and restored pieces, that a worker keeps in memory.
 WORDS_HELD = 30_000
+#: Texts whose marks a worker holds at once; a long text has thousands.
+TEXTS_MARKED = 32
 #: Letters of a word's beginning that count as its stem.
 STEMS = (4, 5, 6, 7)
 #: A mark says that a text has a stem so many times, or once in so many words.
@@ -189,7 +191,10 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     def mark(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([sorted(restorer.marks(t)) for t in batch.column(1).to_pylist()], pa.list_(pa.string()))], names=["toxic", "marks"])
+            for start in range(0, batch.num_rows, TEXTS_MARKED):
+                part = batch.slice(start, TEXTS_MARKED)
+                marks = pa.array([sorted(restorer.marks(t.as_py())) for t in part.column(1)], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([part.column(0), marks], names=["toxic", "marks"])
 
     rows = stage(training_rows(docs, labels, doc_id, text).select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(mark, "toxic int, marks array<string>"), "marks")
     n_toxic, n_all = rows.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()

@@ -13,3 +13,14 @@ def test_whole_texts_match(spark):
     got = sorted((r.doc_id, r.license or "") for r in find_licenses(docs, known).collect())
     assert got == [(1, "ISC"), (1, "ISC"), (2, "ISC"), (3, ""), (4, ""), (5, ""), (6, "0BSD")]
     assert find_licenses(docs.limit(0), known).count() == 0
+
+
+def test_owner_lines_do_not_count_but_license_lines_do(spark):
+    """Text is wrapped anew, so that a line of the license itself begins with "copyright"."""
+    mit, bsd = LICENSES["MIT"], LICENSES["BSD-3-Clause"]
+    wrapped = "Copyright 2021 A. Person\n\n" + mit.replace("\n", " ").replace("COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS")
+    rows = [(1, wrapped), (2, "Copyright (c) 2020, Some Group\nAll rights reserved.\n\n" + bsd), (3, LICENSES["BSD-2-Clause"]), (4, mit.replace("sublicense", "sub-licence")),
+            (5, "\n".join(mit.split("\n")[:3])), (6, " ".join([mit] * 500))]
+    known = spark.createDataFrame(list(LICENSES.items()), "license string, text string")
+    got = {r.doc_id: r.license for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()}
+    assert got == {1: "MIT", 2: "BSD-3-Clause", 3: "BSD-2-Clause", 4: "MIT", 5: None, 6: None}
