@@ -8,7 +8,8 @@ pandas and DuckDB ``quantile_cont``) are found by repeated bucketing:
 
 1. one aggregate gives each column's count, minimum and maximum;
 2. each pass splits every unresolved target's value interval into
-   ``buckets`` equal-width buckets and counts them with a grouped aggregate
+   ``buckets`` buckets (of equal width, or of equal ratio where the interval
+   spans many magnitudes or is infinite) and counts them with a grouped aggregate
    (map-side combined, so each task ships at most ``buckets`` rows per
    target); the bucket holding the wanted rank, narrowed to its own minimum
    and maximum, becomes the next interval;
@@ -24,12 +25,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
-MAX_PASSES = 16
+
+def _magnitude(v: Column) -> Column:
+    """A signed logarithm that gives infinite values a finite place beyond all others."""
+    return F.signum(v) * F.least(F.log1p(F.abs(v)), F.lit(1000.0))
+
+
+def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
+    """Bucket of ``v`` in ``[lo, hi]``. ``lo`` and ``hi`` never share one, so every pass narrows the interval."""
+    wide = _magnitude(hi) - _magnitude(lo) > 20
+    share = F.when(wide, (_magnitude(v) - _magnitude(lo)) / (_magnitude(hi) - _magnitude(lo))).otherwise((v - lo) / (hi - lo))
+    return F.least(F.floor(share * buckets), F.lit(buckets - 1)).cast("int")
 
 
 def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,11 +70,9 @@ def order_statistics(df: DataFrame, columns: Sequence[str], ranks: dict[str, Seq
                 done[(c, k)] = lo
             else:
                 open_[(c, k)] = [c, k, lo, hi, counts[c]]
-    passes = 0
     while open_:
-        passes += 1
         keys = list(open_)
-        fetch = [t for t in keys if open_[t][4] <= buckets or passes > MAX_PASSES]
+        fetch = [t for t in keys if open_[t][4] <= buckets]
         split = [t for t in keys if t not in fetch]
         if fetch:
             tbl = spark.createDataFrame(
@@ -81,8 +90,7 @@ def order_statistics(df: DataFrame, columns: Sequence[str], ranks: dict[str, Seq
             tbl = spark.createDataFrame(
                 [(j, cid[open_[t][0]], float(open_[t][2]), float(open_[t][3])) for j, t in enumerate(split)],
                 "tid int, cid int, lo double, hi double")
-            b = F.least(F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * buckets),
-                        F.lit(buckets - 1)).cast("int")
+            b = _bucket(F.col("v"), F.col("lo"), F.col("hi"), buckets)
             hist: dict[int, list] = {}
             for r in (long.join(F.broadcast(tbl), "cid").where(F.col("v").between(F.col("lo"), F.col("hi")))
                       .groupBy("tid", b.alias("b")).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"),
@@ -143,7 +151,9 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         if counts[c] == 0:
             out[c] = [None for _ in probs]
             continue
-        out[c] = [stats[(c, k0)] + f * (stats[(c, k1)] - stats[(c, k0)]) for k0, k1, f in pos[c]]
+        # Without a difference nothing is added: infinite values have none that is a number.
+        out[c] = [stats[(c, k0)] + (f * (stats[(c, k1)] - stats[(c, k0)]) if f and stats[(c, k0)] != stats[(c, k1)] else 0.0)
+                  for k0, k1, f in pos[c]]
     return out
 
 
@@ -188,7 +198,7 @@ def grouped_quantiles(df: DataFrame, value: str, keys: Sequence[str], probs: Seq
         t = F.broadcast(targets) if small_state else targets
         return base.join(t, kc).where(F.col("_v").between(F.col("lo"), F.col("hi")))
 
-    for _ in range(MAX_PASSES + 1):
+    while True:
         open_ = state.where(F.col("val").isNull())
         if open_.count() == 0:
             break
@@ -198,8 +208,7 @@ def grouped_quantiles(df: DataFrame, value: str, keys: Sequence[str], probs: Seq
         w = Window.partitionBy(*kc, "rank").orderBy("_v")
         picked = attach(fetch).withColumn("_rn", F.row_number().over(w) - 1).where(F.col("_rn") == F.col("r")).select(
             *kc, "rank", "r", "lo", "hi", "cnt", F.col("_v").alias("val"))
-        b = F.least(F.floor((F.col("_v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * buckets),
-                    F.lit(buckets - 1)).cast("int")
+        b = _bucket(F.col("_v"), F.col("lo"), F.col("hi"), buckets)
         hist = attach(split).groupBy(*kc, "rank", "r", b.alias("_b")).agg(
             F.count(F.lit(1)).alias("_nb"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
         wc = Window.partitionBy(*kc, "rank").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
@@ -215,7 +224,8 @@ def grouped_quantiles(df: DataFrame, value: str, keys: Sequence[str], probs: Seq
     lo_v = vals.select(*kc, F.col("rank").alias("k0"), F.col("val").alias("_x0"))
     hi_v = vals.select(*kc, F.col("rank").alias("k1"), F.col("val").alias("_x1"))
     q = plan.join(lo_v, [*kc, "k0"]).join(hi_v, [*kc, "k1"]).select(
-        *kc, "j", (F.col("_x0") + F.col("f") * (F.col("_x1") - F.col("_x0"))).alias("_q"))
+        *kc, "j", F.when((F.col("f") == 0) | (F.col("_x0") == F.col("_x1")), F.col("_x0"))
+        .otherwise(F.col("_x0") + F.col("f") * (F.col("_x1") - F.col("_x0"))).alias("_q"))
     out = q.groupBy(*kc).agg(F.sort_array(F.collect_list(F.struct("j", "_q"))).alias("_qs"))
     return out.select(*[F.col(c).alias(k) for c, k in zip(kc, keys)],
                       F.transform("_qs", lambda s: s["_q"]).alias("quantiles"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tessera.operators.quantiles import exact_quantiles
+from tessera.operators.quantiles import exact_quantiles, grouped_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0, 0.1]
 
@@ -35,7 +35,6 @@ def test_single_value_and_empty_table(spark):
 
 @pytest.mark.parametrize("buckets,broadcast_groups", [(2, 100), (5, 0), (4096, 100)])
 def test_grouped_matches_numpy(spark, buckets, broadcast_groups):
-    from tessera.operators.quantiles import grouped_quantiles
     rng = np.random.default_rng(11)
     rows = [("hot", float(x)) for x in rng.normal(size=400)] + [("hot", 2.0)] * 30
     rows += [("one", 4.0), ("pair", 1.0), ("pair", 3.0), ("allnull", None), (None, 9.0)]
@@ -63,3 +62,10 @@ def test_grouped_median_fill_fallbacks(spark):
     want = sorted([("a", 1.0, 1.0), ("a", 3.0, 3.0), ("a", None, 2.0), ("b", None, glob), ("b", None, glob),
                    (None, None, glob), (None, 10.0, 10.0), ("a ", None, 7.0), ("a ", 7.0, 7.0)], key=key)
     assert got == want
+
+
+def test_infinite_and_huge_values_leave_the_median_exact(spark):
+    values = [float(x) for x in range(101)] + [float("inf"), float("-inf"), 1.7e308, -1.7e308]
+    df = spark.createDataFrame([("a", x) for x in values], "g string, x double")
+    assert exact_quantiles(df, ["x"], [0.0, 0.5, 1.0], buckets=16) == {"x": [float("-inf"), 50.0, float("inf")]}
+    assert grouped_quantiles(df, "x", ["g"], [0.5], buckets=16).first()["quantiles"] == [50.0]
