@@ -8,9 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension joined by broadcast must stay under this many rows.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def rank_by_composite(df: DataFrame, keys: Sequence[str], scores: Sequence[str], order_key: str, k: int = 5,
                       out: str = "overall") -> DataFrame:
@@ -39,8 +36,7 @@ def lookup_with_default(df: DataFrame, dim: DataFrame, key: str, defaults: dict[
     """Left-join ``dim`` on ``key`` and fill each looked-up column with its
     default when the key is unknown.
 
-    ``dim`` is broadcast only after its row count is checked against
-    :data:`MAX_BROADCAST_ROWS`; a larger dimension is joined by shuffle.
+    Spark broadcasts ``dim`` if its measured size in bytes allows it.
     """
     dim_key = dim_key or key
     cols = list(defaults)
@@ -48,6 +44,5 @@ def lookup_with_default(df: DataFrame, dim: DataFrame, key: str, defaults: dict[
     if clash:
         raise ValueError(f"lookup columns already present: {clash}")
     d = dim.select(F.col(dim_key).alias("_lk"), *cols)
-    d = F.broadcast(d) if dim.count() <= MAX_BROADCAST_ROWS else d
     j = df.join(d, F.col(key) == F.col("_lk"), "left").drop("_lk")
     return j.select(*df.columns, *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in defaults.items()])

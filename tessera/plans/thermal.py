@@ -102,24 +102,14 @@ FROM p JOIN mz USING (location) JOIN f USING (location), b
 """
 
 
-# The date axis of the trend grid is shipped to every task; a century of days.
-MAX_GRID_DATES = 36_600
-
-
 def temperature_trend_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature for every (date, location) of the date x location grid, gaps as nulls.
 
-    The grid pairs each location with the sorted list of observed dates (one
-    row per day of the calendar, so bounded), exploded per location.
+    The result is the whole grid, so the distinct dates and locations are crossed.
     """
     clean = clean_thermal_readings(spark, folder)
     means = clean.groupBy("date", "location").agg(F.avg("lst_c").alias("mean_c"))
-    n_dates = means.select("date").distinct().count()
-    if n_dates > MAX_GRID_DATES:
-        raise ValueError(f"{n_dates} distinct dates exceed the grid bound of {MAX_GRID_DATES}")
-    dates = means.select("date").distinct().agg(F.array_sort(F.collect_list("date"))).first()[0] or []
-    grid = clean.select("location").distinct().select(
-        F.explode(F.lit(dates).cast("array<date>")).alias("date"), "location")
+    grid = clean.select("date").distinct().crossJoin(clean.select("location").distinct())
     return grid.join(means, ["date", "location"], "left").select("date", "location", "mean_c")
 
 
