@@ -20,8 +20,9 @@ THRESHOLD = 0.7
 #: Labelled documents that the linear model is fitted on, at most.
 TRAINING_DOCS = 20_000
 FEATURES = 600
-#: Distinct words, and restored pieces, that a worker keeps in memory.
-WORDS_HELD = 30_000
+#: Distinct words, and restored pieces, that a worker keeps in memory; longer ones than LONGEST_HELD are read anew each time.
+WORDS_HELD = 150_000
+LONGEST_HELD = 60
 #: Texts whose marks a worker holds at once; a long text has thousands.
 TEXTS_MARKED = 32
 #: Letters of a word's beginning that count as its stem.
@@ -36,10 +37,15 @@ GAPS = " ._-~\t\n"
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LATIN = re.compile(r"[a-zß-öø-ÿœ]+")
-#: Single characters with gaps between them; a word with a disguise inside or in front; a word with a letter three times in a row.
-DISGUISED = re.compile(r"(?<!\w)\w(?:[ ._~-]{1,2}[\w@$!|+*](?!\w)){2,}"
+#: Marks around a word that never disguise it.
+PUNCTUATION = ".,;:?()\"'"
+STRETCHED = re.compile(r"(.)\1\1")
+#: Single characters with gaps between them.
+SPACED = re.compile(r"(?<!\w)\w(?:[ ._~-]{1,2}[\w@$!|+*](?!\w)){2,}")
+#: The same; a word with a disguise inside or in front; a word with a letter three times in a row.
+DISGUISED = re.compile(SPACED.pattern +
                        r"|(?<![\w@$!|+*])[@$!|+\d]{0,3}[^\W\d_]+(?:[\d@$!|+*€]{1,3}[^\W\d_]+)+[\d$]{0,2}|(?<![\w@$!|+*])[@$!|+\d]{1,3}[^\W\d_]+"
-                       r"|\w*([^\W\d_])\1\1\w*")
+                       r"|(?<!\w)\w*([^\W\d_])\1\1\w*")
 
 
 def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -48,15 +54,16 @@ def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
         grams, words = Counter(), Counter()
 
         def flush():
-            for word, n in words.items():
-                padded = f"  {word} "
-                for k in range(len(word) + 1):
-                    grams[padded[k:k + 3]] += n
+            for piece, n in words.items():
+                for word in LATIN.findall(piece):
+                    padded = f"  {word} "
+                    for k in range(len(word) + 1):
+                        grams[padded[k:k + 3]] += n
             words.clear()
 
         for batch in batches:
             for value in batch.column(0):
-                words.update(LATIN.findall((value.as_py() or "").lower()))
+                words.update((value.as_py() or "").lower().split())
                 if len(words) > WORDS_HELD:
                     flush()
         flush()
@@ -65,10 +72,17 @@ def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+#: What is known of a word without a wanted stem: one word, no stems.
+PLAIN = (1, ())
+
+
 class Restorer:
     """Viterbi decoder: the likeliest letters behind a disguised piece of text."""
 
-    def __init__(self, grams: dict[str, int]):
+    def __init__(self, grams: dict[str, int], stems: set[str] | None = None):
+        """``stems``: those to report; all if None."""
+        self.stems, self.read_before = stems, {}
+        self.heads = None if stems is None else {stem[:STEMS[0]] for stem in stems}
         pairs: Counter = Counter()
         for gram, n in grams.items():
             pairs[gram[:2]] += n
@@ -116,17 +130,38 @@ class Restorer:
         self.known[piece] = words = tuple("".join(reversed(letters)).split())
         return words
 
-    def marks(self, text: str | None, stems: set[str] | None = None) -> set[str]:
-        """How often a text has each stem (or each of ``stems``), disguised words restored, as marks like ``stem 2`` and ``stem /100``."""
+    def stems_of(self, words: tuple[str, ...]) -> tuple[str, ...]:
+        return tuple([word[:k] for word in words if self.heads is None or word[:STEMS[0]] in self.heads
+                      for k in STEMS if len(word) >= k and (self.stems is None or word[:k] in self.stems)])
+
+    def read(self, piece: str) -> tuple[int, tuple[str, ...]]:
+        """Number of words in a piece of text without white space, disguised ones restored, and their stems."""
+        bare = piece.strip(PUNCTUATION)
+        if bare.isalpha() and not STRETCHED.search(bare):  # most pieces are plain words
+            result = PLAIN if self.heads is not None and bare[:STEMS[0]] not in self.heads else (1, self.stems_of((bare,)))
+        else:
+            words = (*LETTERS.findall(piece), *(w for found in DISGUISED.finditer(piece) for w in self.restore(found[0])))
+            result = len(words), self.stems_of(words)
+        if len(piece) <= LONGEST_HELD:
+            if len(self.read_before) > WORDS_HELD:
+                self.read_before.clear()
+            self.read_before[piece] = result
+        return result
+
+    def marks(self, text: str | None) -> set[str]:
+        """How often a text has each stem, disguised words restored, as marks like ``stem 2`` and ``stem /100``."""
         text = (text or "").lower()
-        words, found = Counter(LETTERS.findall(text)), Counter()
-        for piece in DISGUISED.finditer(text):
-            words.update(self.restore(piece[0]))
-        for word, n in words.items():
-            for length in STEMS:
-                if len(word) >= length and (stems is None or word[:length] in stems):
-                    found[word[:length]] += n
-        total = words.total()
+        total, found = 0, Counter()
+        for piece, times in Counter(text.split()).items():
+            size, stems = self.read_before.get(piece) or self.read(piece)
+            total += size * times
+            for stem in stems:
+                found[stem] += times
+        for spaced in SPACED.finditer(text):
+            if " " in spaced[0]:  # others lie within one piece
+                words = self.restore(spaced[0])
+                total += len(words)
+                found.update(self.stems_of(words))
         return {f"{stem} {k}" for stem, n in found.items() for k in TIMES if n >= k} | {f"{stem} /{k}" for stem, n in found.items() for k in ONE_IN if n * k >= total}
 
 
@@ -173,8 +208,8 @@ class ToxicityModel:
         self.stems = {mark.split()[0] for mark in weights}
 
     def score(self, text: str | None) -> float:
-        self.restorer = self.restorer or Restorer(self.grams)
-        total = self.constant + sum(self.weights[m] for m in self.restorer.marks(text, self.stems) & self.weights.keys())
+        self.restorer = self.restorer or Restorer(self.grams, self.stems)
+        total = self.constant + sum(self.weights[m] for m in self.restorer.marks(text) & self.weights.keys())
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
 
