@@ -22,7 +22,7 @@ from tessera.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-ID_NAMES = ["passengerid", "id", "uuid", "index", "pk", "key"]
+ID_NAMES = ["id", "uuid", "index", "pk", "key"]
 DATE_FORMATS = [
     "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy/MM/dd", "dd/MM/yyyy", "dd-MM-yyyy",
     "dd/MM/yy", "dd-MM-yy", "MM/dd/yyyy", "dd-MMM-yyyy", "dd MMM yyyy", "yyyy-MM-dd HH:mm", "HH:mm:ss", "HH:mm",

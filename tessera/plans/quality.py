@@ -146,10 +146,15 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return P.column_profile(read_table(spark, folder, "surface_temps"))
 
 
+#: A report is inconsistent when its usual price lies outside its own range.
+PRICE_ORDER = "min_price > max_price OR modal_price < min_price OR modal_price > max_price"
+
+
 def _price_profile(spark: SparkSession, folder: str) -> tuple[DataFrame, Q.Profile]:
-    raw = read_in_file_order(spark, folder, "commodity_prices")
-    norm = P.normalize_sentinels(raw.select(*PRICE_COLUMNS, FILE_COL, ROW_COL).drop(FILE_COL, ROW_COL))
-    return norm, Q.profile_table(norm)
+    """The price feed as text, and its profile with prices read as numbers."""
+    norm = P.normalize_sentinels(read_table(spark, folder, "commodity_prices").select(*PRICE_COLUMNS))
+    parsed = norm.withColumns({c: parse_money(F.col(c).cast("string")) for c in ("min_price", "max_price", "modal_price")})
+    return norm, Q.profile_table(parsed, integrity_rules={"price_order": F.expr(PRICE_ORDER)})
 
 
 def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
