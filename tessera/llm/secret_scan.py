@@ -15,13 +15,25 @@ BASE_KINDS = {
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
-#: Long runs of mixed characters; reported only where ownership makes them look live.
+#: Long runs of mixed characters; reported only if they look random and ownership makes them look live.
 TOKEN = {"token": (r"(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{24,}", 0, 24)}
 KINDS = BASE_KINDS | TOKEN
+#: Parts of slugs, file names and ids: up to four characters, hex digits too few for the kind "hex", words and numbers (also joined, as in HolidayPhotos2024).
+READABLE = (r"(?<![A-Za-z0-9])(?:[A-Za-z0-9]{1,4}|[0-9a-f]{1,31}|[0-9A-F]{1,31}|(?:[A-Z][a-z]+|[a-z]{3,}|[A-Z]{3,}|[0-9]{4,}[A-Za-z]?|[0-9]+)++)(?![A-Za-z0-9])"
+            r"|[-_]")
+#: Characters outside readable parts that make a token look random.
+LEAST_RANDOM = 13
+#: A word for credentials right before a long value with a digit that is no date, time or Unix time.
+LABELLED = r"(?i)(?:password|passwd|secret|token|key)[-_](?!(?:1\d|20)\d{8})(?=[a-z]{0,40}[0-9])[a-z0-9]{10}"
 LIVE_OWNERS = 2
 MASK = "[secret]"
 
 
+def looks_random(token: Column) -> Column:
+    """Whether a token is more than a slug, a file name or an id."""
+    return (F.length(F.regexp_replace(token, READABLE, "")) >= LEAST_RANDOM) | token.rlike(LABELLED)
+
+
 def matches(text: Column, kind: str) -> Column:
     """Matches of one kind as ``start, kind_no, end, value`` in code points, end exclusive.
 
@@ -37,7 +49,10 @@ def matches(text: Column, kind: str) -> Column:
         start = state["at"] + m["gap"]
         end = start + F.length(m["all"])
         span = F.struct(start.alias("start"), F.lit(list(KINDS).index(kind)).alias("kind_no"), end.alias("end"), F.xxhash64(m["value"]).alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(m["value"]) >= least, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        counts = F.length(m["value"]) >= least
+        if kind in TOKEN:
+            counts &= looks_random(m["value"])
+        return F.struct(end.alias("at"), F.when(counts, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     found = F.filter(found, lambda m: m["all"].isNotNull())
     placed = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), place)["spans"]
@@ -67,7 +82,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     A span has ``kind, start, end, value`` (a hash), ``owners, repositories`` that
     share the value, and ``live``: at most ``LIVE_OWNERS`` owners have it. Assigned
     values, access keys and hex strings are always listed, other tokens only if
-    live. Null texts have no spans; repeated rows are judged one by one; rows
+    live and random-looking. Null texts have no spans; repeated rows are judged one by one; rows
     with a null owner count as one more owner.
     """
     rows = stage(docs.select("doc_id", F.col(owner).alias("owner"), F.col(repository).cast("string").alias("repository"), candidates(F.col(text)).alias("found"))
