@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +57,18 @@ LICENSES = {
            "provided that the above copyright notice and this permission notice appear in all copies.\n" + AS_IS,
     "0BSD": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n" + AS_IS,
 }
+#: Names of the short licenses in title lines.
+TITLES = {
+    "MIT": ("MIT", "Expat", "MIT Expat"),
+    "BSD-2-Clause": ("BSD", "BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "FreeBSD", "BSD 2-Clause Simplified"),
+    "BSD-3-Clause": ("BSD", "BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD", "BSD 3-Clause New or Revised"),
+    "ISC": ("ISC",),
+    "0BSD": ("0BSD", "BSD Zero Clause", "Zero-Clause BSD", "BSD 0-Clause"),
+}
+#: Longer licenses, titles included: a file ``<name>.txt`` each.
+LONG_LICENSES = ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")
+#: Instructions for use may follow it, and are often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 #: A line that names an owner. A line of a license that merely begins with the word has neither a year nor a sign.
 COPYRIGHT_LINE = r"(?m)^\W*(copyright\s*(\(c\)|©|[\d<\[])|©|\(c\)\s*[\d<\[]|all rights reserved\W*$)[^\n]*$"
 #: Spellings that mean the same.
@@ -69,6 +84,21 @@ def digest(text: Column) -> Column:
     return F.sha2(form.cast("binary"), 256)
 
 
+def known_texts() -> list[tuple[str, str]]:
+    """``(license, text)`` for every usual form of the known licenses: with and
+    without a title line, list numbers or instructions for use, and with web addresses of either kind."""
+    forms = []
+    for name, text in LICENSES.items():
+        titles = {"", "License"}.union(*({t, f"{t} License", f"The {t} License", f"{t} License ({t})", f"The {t} License ({t})"} for t in TITLES[name]))
+        forms += [(name, f"{title}\n\n{body}") for title in sorted(titles) for body in (text, re.sub(r"(?m)^\d\. ", "* ", text))]
+    for name in LONG_LICENSES:
+        text = files("tessera.llm").joinpath("licenses", f"{name}.txt").read_text("utf-8")
+        for form in {text.replace("https:", "http:"), text.replace("http:", "https:"), text}:
+            terms, end, _ = form.partition(END_OF_TERMS)
+            forms += [(name, part) for part in {form, terms, terms + end}]
+    return forms
+
+
 def find_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` plus ``digest`` and ``license``: the name in ``known (license, text)`` of the whole text, else null.
 
@@ -80,5 +110,5 @@ def find_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are the text of a known license."""
-    known = spark.createDataFrame(list(LICENSES.items()), "license string, text string")
+    known = spark.createDataFrame(known_texts(), "license string, text string")
     return find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"), known).select("doc_id", "digest", "license")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tessera.llm.license_scan import LICENSES, find_licenses
+from importlib.resources import files
+
+from tessera.llm.license_scan import LICENSES, LONG_LICENSES, document_licenses, find_licenses
 
 
 def test_whole_texts_match(spark):
@@ -24,3 +26,18 @@ def test_owner_lines_do_not_count_but_license_lines_do(spark):
     known = spark.createDataFrame(list(LICENSES.items()), "license string, text string")
     got = {r.doc_id: r.license for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()}
     assert got == {1: "MIT", 2: "BSD-3-Clause", 3: "BSD-2-Clause", 4: "MIT", 5: None, 6: None}
+
+
+def test_complete_license_files(spark, tmp_path):
+    """Files as projects carry them: title, owner, text. The owners are made up."""
+    owner = "\n\nCopyright (c) 2024, A. Person\n\n"
+    titled = [("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"), ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+              ("ISC", "ISC License"), ("ISC", "The ISC License"), ("0BSD", "BSD Zero Clause License")]
+    rows = [(name, title + owner + LICENSES[name]) for name, title in titled]
+    long = {name: files("tessera.llm").joinpath("licenses", f"{name}.txt").read_text("utf-8") for name in LONG_LICENSES}
+    rows += long.items()
+    rows += [("Apache-2.0", long["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2024 A. Person")), ("Apache-2.0", long["Apache-2.0"].split("APPENDIX")[0]),
+             (None, "MIT License"), (None, "MIT License" + owner), (None, "A story\n\n" + LICENSES["MIT"])]
+    spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.license for r in document_licenses(spark, str(tmp_path)).collect()}
+    assert [got[k] for k in range(len(rows))] == [name for name, _ in rows]
