@@ -237,7 +237,9 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         return ToxicityModel(grams, {}, -5.0)
     counts = rows.select("toxic", F.explode("marks").alias("mark")).groupBy("mark").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
     above = F.col("t") * float(n_all) - F.col("n") * float(n_toxic)
-    telling = counts.where((F.col("t") > 2) & (above > F.col("n") * float(n_toxic))).orderBy(F.desc(above * above / (F.col("n") * (n_all + 1 - F.col("n")))), "mark").limit(FEATURES)
+    # At least twice as frequent among toxic texts as among others, however many are toxic.
+    frequent = F.col("t") * float(n_all - n_toxic) > 2 * (F.col("n") - F.col("t")) * float(n_toxic)
+    telling = counts.where((F.col("t") > 2) & frequent).orderBy(F.desc(above * above / (F.col("n") * (n_all + 1 - F.col("n")))), "mark").limit(FEATURES)
     names = sorted(r.mark for r in telling.collect())
     place = {name: k for k, name in enumerate(names)}
     known = F.array(*map(F.lit, names)).cast("array<string>")

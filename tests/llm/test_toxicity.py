@@ -44,6 +44,15 @@ def test_filter_keeps_clean_rows_and_columns(spark, tables):
     assert add_toxicity(docs, train(docs, labels.limit(0))).where("score >= 0.7").count() == 0
 
 
+@pytest.mark.parametrize("others", [1, 4])
+def test_many_toxic_labels(spark, tables, others):
+    """Half or four fifths of the labelled texts are toxic."""
+    docs, labels = tables
+    some = labels.where(f"toxic = 1 or (doc_id % 5 = 1 and doc_id % {others} = 0)")
+    model = train(docs, some)
+    assert model.score("the old idiot, garden walks") > 0.7 and model.score("the old garden walks under quiet trees") < 0.3
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(data_root(), "sf0.01")
     got = document_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()
