@@ -25,8 +25,10 @@ WORDS_HELD = 150_000
 LONGEST_HELD = 60
 #: Texts whose marks a worker holds at once; a long text has thousands.
 TEXTS_MARKED = 32
-#: Letters of a word's beginning that count as its stem.
+#: Letters of a word's beginning that count as its stem. A shorter word of at least two letters is its own stem.
 STEMS = (4, 5, 6, 7)
+#: Lengths of the character runs that serve as stems where no spaces part words.
+UNSPACED_STEMS = (1, 2, 3)
 #: A mark says that a text has a stem so many times, or once in so many words.
 TIMES, ONE_IN = (1, 2, 3), (50, 100, 200)
 
@@ -37,6 +39,10 @@ GAPS = " ._-~\t\n"
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LATIN = re.compile(r"[a-zß-öø-ÿœ]+")
+#: Scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+#: Whole words shorter than a stem, not the rest of a disguised one.
+SHORT = re.compile(r"(?<![\w@$!|+*€])[^\W\d_]{2,3}(?![\w@$|+*€]|!+\w)")
 #: Marks around a word that never disguise it.
 PUNCTUATION = ".,;:?()\"'"
 STRETCHED = re.compile(r"(.)\1\1")
@@ -131,17 +137,28 @@ class Restorer:
         return words
 
     def stems_of(self, words: tuple[str, ...]) -> tuple[str, ...]:
-        return tuple([word[:k] for word in words if self.heads is None or word[:STEMS[0]] in self.heads
-                      for k in STEMS if len(word) >= k and (self.stems is None or word[:k] in self.stems)])
+        found = []
+        for word in words:
+            if not word.isascii() and UNSPACED.match(word):
+                found += [word[at:at + k] for k in UNSPACED_STEMS for at in range(len(word) - k + 1)]
+            elif self.heads is None or word[:STEMS[0]] in self.heads:
+                found += [word[:k] for k in STEMS if len(word) >= k] if len(word) >= STEMS[0] else [word] * (len(word) > 1)
+        return tuple(found if self.stems is None else [stem for stem in found if stem in self.stems])
 
     def read(self, piece: str) -> tuple[int, tuple[str, ...]]:
         """Number of words in a piece of text without white space, disguised ones restored, and their stems."""
         bare = piece.strip(PUNCTUATION)
-        if bare.isalpha() and not STRETCHED.search(bare):  # most pieces are plain words
+        if not piece.isascii() and (runs := UNSPACED.findall(piece)):
+            rest = [self.read(part) for part in UNSPACED.sub(" ", piece).split()]
+            # Words of such scripts have about two characters.
+            result = sum((len(run) + 1) // 2 for run in runs) + sum(size for size, _ in rest), self.stems_of(tuple(runs)) + tuple(stem for _, stems in rest for stem in stems)
+        elif bare.isalpha() and not STRETCHED.search(bare):  # most pieces are plain words
             result = PLAIN if self.heads is not None and bare[:STEMS[0]] not in self.heads else (1, self.stems_of((bare,)))
         else:
-            words = (*LETTERS.findall(piece), *(w for found in DISGUISED.finditer(piece) for w in self.restore(found[0])))
-            result = len(words), self.stems_of(words)
+            letters = LETTERS.findall(piece)
+            restored = [w for found in DISGUISED.finditer(piece) for w in self.restore(found[0])]
+            whole = [w for w in letters if len(w) >= STEMS[0]] + SHORT.findall(piece)
+            result = len(letters) + len(restored), self.stems_of((*whole, *restored))
         if len(piece) <= LONGEST_HELD:
             if len(self.read_before) > WORDS_HELD:
                 self.read_before.clear()

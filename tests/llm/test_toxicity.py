@@ -53,6 +53,25 @@ def test_many_toxic_labels(spark, tables, others):
     assert model.score("the old idiot, garden walks") > 0.7 and model.score("the old garden walks under quiet trees") < 0.3
 
 
+def test_short_words_and_scripts_without_spaces(spark):
+    """The short insult is made up, as are the texts."""
+    chinese = "今天天气很好我们一起去公园散步看书喝茶然后回家吃饭"
+    rows = []
+    for k in range(400):
+        words = [WORDS[(k * 7 + j * (k % 5 + 1)) % len(WORDS)] for j in range(20)]
+        start = k % 11
+        run = chinese[start:] + chinese[:start]
+        if k % 4 == 0:
+            words[k % 20], run = "zub", run[:12] + "笨蛋" + run[12:]
+        rows.append((k, f"{' '.join(words)} {k}" if k % 8 < 4 else f"{run}{k}。", int(k % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train(table, table)
+    for text in ("the old zub, garden walks", "you zub!", "the old z u b walks", "我们一起去公园散步看书喝茶你是笨蛋然后回家"):
+        assert model.score(text) > 0.7, text
+    for text in ("the old garden walks under trees", "zubin walks under trees", "我们一起去公园散步看书喝茶然后回家"):
+        assert model.score(text) < 0.3, text
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(data_root(), "sf0.01")
     got = document_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()
