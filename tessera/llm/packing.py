@@ -24,6 +24,7 @@ DIMENSIONS = 3
 BITS = 16
 #: Text of one task; it is sorted in memory.
 PART_BYTES = 32 << 20
+SAMPLED = 50
 
 
 def resemblance(texts: pa.Array) -> np.ndarray:
@@ -69,11 +70,19 @@ def hilbert_key(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 
 def along_curve(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` in ranges of the curve, each sorted; equal texts of many rows are split by id."""
+    """``doc_id, text`` in ranges of the curve that hold about as many bytes each, sorted by the curve.
+
+    Ranges are cut by a sample of about ``SAMPLED`` rows for each, by size. A
+    place that fills several ranges is dealt among them.
+    """
     names = [f"place{k}" for k in range(DIMENSIONS)]
-    docs = stage(annotate(docs, ", ".join(f"{n} double" for n in names),
-                          lambda batch: [pa.array(p) for p in resemblance(pc.fill_null(batch.column("text").cast(pa.large_binary()), b"")).T]), "packing")
-    stats = docs.agg(F.sum(F.octet_length("text")).alias("size"), *(f(n).alias(f"{f.__name__}_{n}") for n in names for f in (F.avg, F.stddev_pop))).first()
+
+    def places(batch):
+        texts = pc.fill_null(batch.column("text").cast(pa.large_binary()), b"")
+        return [*(pa.array(p) for p in resemblance(texts).T), pc.binary_length(texts)]
+
+    docs = stage(annotate(docs, ", ".join(f"{n} double" for n in names) + ", size long", places), "packing")
+    stats = docs.agg(F.sum("size").alias("size"), *(f(n).alias(f"{f.__name__}_{n}") for n in names for f in (F.avg, F.stddev_pop))).first()
 
     @F.pandas_udf("long")
     def key(places: pd.DataFrame) -> pd.Series:
@@ -81,8 +90,18 @@ def along_curve(docs: DataFrame) -> DataFrame:
         cells = np.stack([1 / (1 + np.exp(-1.7 * s)) for s in spread], axis=1) * (1 << BITS)
         return pd.Series(hilbert_key(np.minimum(cells, (1 << BITS) - 1)))
 
+    ranges, share = int((stats["size"] or 0) // PART_BYTES + 1), F.col("size") * SAMPLED / PART_BYTES
+    sample = docs.where(F.rand(7) < share).select(key(F.struct(*names)), F.greatest(share, F.lit(1.0))).collect() if ranges > 1 else []
+    keys, weights = np.array(sorted(map(tuple, sample))).reshape(-1, 2).T
+    ends = keys[np.searchsorted(np.cumsum(weights), np.arange(1, ranges) * weights.sum() / ranges)]
+
+    @F.pandas_udf("long")
+    def range_of(key: pd.Series, deal: pd.Series) -> pd.Series:
+        first, last = np.searchsorted(ends, key, "left"), np.searchsorted(ends, key, "right")
+        return pd.Series(first + deal % (last - first + 1))
+
     docs = docs.select("doc_id", "text", key(F.struct(*names)).alias("key"))
-    return docs.repartitionByRange(int((stats["size"] or 0) // PART_BYTES + 1), "key", "doc_id").sortWithinPartitions("key", "doc_id", "text")
+    return docs.repartitionById(ranges, range_of("key", F.xxhash64("doc_id", "text")).cast("int")).sortWithinPartitions("key", "doc_id", "text")
 
 
 class Stream:
