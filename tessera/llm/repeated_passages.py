@@ -168,7 +168,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             here = pairs(ids[k], base[k] + start)
             place = np.minimum(np.searchsorted(marked, here), len(marked) - 1)
             pick = marked[place] == here
-            content = np.array([texts[t][s:s + n + LENGTH - 1].ljust(STRINGS + LENGTH - 1, b"\0") for t, s, n in zip(k[pick].tolist(), start[pick].tolist(), strings[pick].tolist())], f"V{STRINGS + LENGTH - 1}")
+            # The number of strings goes last, so that phrases that differ only in NULs at the end stay apart.
+            content = np.array([texts[t][s:s + n + LENGTH - 1].ljust(STRINGS + LENGTH - 1, b"\0") + bytes([n]) for t, s, n in zip(k[pick].tolist(), start[pick].tolist(), strings[pick].tolist())], f"V{STRINGS + LENGTH}")
             found.append((ids[k][pick], (base[k] + start)[pick], strings[pick], (trigger[pick] % np.uint64(buckets)).astype(np.int64), content))
         if not found:
             return rows_by(np.zeros(0, np.int64), doc=np.zeros(0, np.int64), at=np.zeros(0, np.int64), strings=np.zeros(0, np.uint8), content=np.zeros(0, "V1"))
@@ -177,7 +178,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     def suffix_order(table: pa.Table) -> pa.Table:
         doc, at, strings = unpacked(table, "doc", "i8"), unpacked(table, "at", "i4"), unpacked(table, "strings", "u1")
-        width = STRINGS + LENGTH - 1
+        width = STRINGS + LENGTH
         content = unpacked(table, "content", f"S{width}")
         # Equal phrases are one entry of the dictionary, owned by the first document that has it.
         entries, entry = np.unique(content, return_inverse=True)

@@ -34,6 +34,8 @@ def sample():
     rows = []
     for i in range(150):
         rows.append((i * 3 - 20, "".join(text(rng.randrange(90)) + rng.choice([*shared, ""]) for _ in range(rng.randrange(6)))))
+    for i in range(60):  # shared passages that end in NULs
+        rows.append((600 + i, f"{i % 7}" + "x" * (i % 10 // 6) + shared[5][:40] + f"{i // 6:012d}" + "\0" * (i * 5 % 9)))
     base = text(700)
     rows += [(900 + k, base[:k * 13] + "X" + base[k * 13 + 1:]) for k in range(40)]
     rows += [(2000, base), (2001, base), (2001, base), (2001, shared[3] + base), (2002, None), (2003, ""), (None, base), (None, None)]
