@@ -15,9 +15,14 @@ BASE_KINDS = {
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
-#: Long runs of mixed characters; reported only if they look random and ownership makes them look live.
-TOKEN = {"token": (r"(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{24,}", 0, 24)}
-KINDS = BASE_KINDS | TOKEN
+#: Reported only if ownership makes them look live: long runs of characters that look random, and private keys.
+ADDED_KINDS = {
+    "token": (r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+", 0, 24),
+    "private_key": (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[^-]*+(?:-[^-]++){0,20}+-----END [A-Z ]{0,40}PRIVATE KEY-----", 0, 0),
+}
+KINDS = BASE_KINDS | ADDED_KINDS
+#: What stands before a hex string that is a credential. Others are checksums, commits and ids.
+CREDENTIAL = r"(?i)(?:password|passwd|secret|token|key|bearer|credentials?)[^A-Za-z0-9]{1,5}(?:[A-Za-z]{1,6}[^A-Za-z0-9]{1,3})?\z"
 #: Parts of slugs, file names and ids: up to four characters, hex digits too few for the kind "hex", words and numbers (also joined, as in HolidayPhotos2024).
 READABLE = (r"(?<![A-Za-z0-9])(?:[A-Za-z0-9]{1,4}|[0-9a-f]{1,31}|[0-9A-F]{1,31}|(?:[A-Z][a-z]+|[a-z]{3,}|[A-Z]{3,}|[0-9]{4,}[A-Za-z]?|[0-9]+)++)(?![A-Za-z0-9])"
             r"|[-_]")
@@ -25,32 +30,33 @@ READABLE = (r"(?<![A-Za-z0-9])(?:[A-Za-z0-9]{1,4}|[0-9a-f]{1,31}|[0-9A-F]{1,31}|
 LEAST_RANDOM = 13
 #: A word for credentials right before a long value with a digit that is no date, time or Unix time.
 LABELLED = r"(?i)(?:password|passwd|secret|token|key)[-_](?!(?:1\d|20)\d{8})(?=[a-z]{0,40}[0-9])[a-z0-9]{10}"
-LIVE_OWNERS = 2
+LIVE_OWNERS, LIVE_REPOSITORIES = 2, 20
 MASK = "[secret]"
 
 
 def looks_random(token: Column) -> Column:
-    """Whether a token is more than a slug, a file name or an id."""
-    return (F.length(F.regexp_replace(token, READABLE, "")) >= LEAST_RANDOM) | token.rlike(LABELLED)
+    """Whether a token has letters and digits and is more than a slug, a file name or an id."""
+    return token.rlike("[0-9]") & token.rlike("[A-Za-z]") & ((F.length(F.regexp_replace(token, READABLE, "")) >= LEAST_RANDOM) | token.rlike(LABELLED))
 
 
 def matches(text: Column, kind: str) -> Column:
-    """Matches of one kind as ``start, kind_no, end, value`` in code points, end exclusive.
+    """Matches of one kind as ``start, kind_no, end, value, credential`` in code points, end exclusive.
 
     The text between matches and the matches themselves, laid end to end, give
     the positions. Texts without a match skip the work.
     """
     pattern, group, least = KINDS[kind]
-    none = F.array().cast("array<struct<start: int, kind_no: int, end: int, value: bigint>>")
+    credential = (lambda gap: gap.rlike(CREDENTIAL)) if kind == "hex" else lambda gap: F.lit(True)
+    none = F.array().cast("array<struct<start: int, kind_no: int, end: int, value: bigint, credential: boolean>>")
     found = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
-                         F.transform(F.split(text, pattern, -1), F.length).alias("gap"))
+                         F.transform(F.split(text, pattern, -1), lambda gap: F.struct(F.length(gap).alias("size"), credential(gap).alias("credential"))).alias("gap"))
 
     def place(state: Column, m: Column) -> Column:
-        start = state["at"] + m["gap"]
+        start = state["at"] + m["gap"]["size"]
         end = start + F.length(m["all"])
-        span = F.struct(start.alias("start"), F.lit(list(KINDS).index(kind)).alias("kind_no"), end.alias("end"), F.xxhash64(m["value"]).alias("value"))
+        span = F.struct(start.alias("start"), F.lit(list(KINDS).index(kind)).alias("kind_no"), end.alias("end"), F.xxhash64(m["value"]).alias("value"), m["gap"]["credential"].alias("credential"))
         counts = F.length(m["value"]) >= least
-        if kind in TOKEN:
+        if kind == "token":
             counts &= looks_random(m["value"])
         return F.struct(end.alias("at"), F.when(counts, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
@@ -61,7 +67,7 @@ def matches(text: Column, kind: str) -> Column:
 
 def candidates(text: Column) -> Column:
     """All candidate secrets of a text, by start and kind. A token that overlaps another kind is left out."""
-    base = F.concat(*(matches(text, kind) for kind in BASE_KINDS))
+    base = F.concat(*(matches(text, kind) for kind in KINDS if kind != "token"))
     tokens = F.filter(matches(text, "token"), lambda t: ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     return F.array_sort(F.concat(base, tokens))
 
@@ -80,15 +86,17 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     """``doc_id`` and ``spans`` for each row of ``docs``.
 
     A span has ``kind, start, end, value`` (a hash), ``owners, repositories`` that
-    share the value, and ``live``: at most ``LIVE_OWNERS`` owners have it. Assigned
-    values, access keys and hex strings are always listed, other tokens only if
-    live and random-looking. Null texts have no spans; repeated rows are judged one by one; rows
+    share the value, and ``live``: at most ``LIVE_OWNERS`` owners and
+    ``LIVE_REPOSITORIES`` repositories have it, and a hex string has a word for
+    credentials before it. Assigned values, access keys and hex strings are always
+    listed, private keys and random-looking tokens only if live. Null texts have no spans; repeated rows are judged one by one; rows
     with a null owner count as one more owner.
     """
     rows = stage(docs.select("doc_id", F.col(owner).alias("owner"), F.col(repository).cast("string").alias("repository"), candidates(F.col(text)).alias("found"))
                  .withColumn("row", F.monotonically_increasing_id()), "secrets")
     each = rows.where(F.size("found") > 0).select("row", "doc_id", "owner", "repository", F.explode("found").alias("f")).select("row", "doc_id", "owner", "repository", "f.*")
-    judged = each.join(ownership(each), "value").withColumn("live", F.col("owners") <= LIVE_OWNERS)
+    judged = each.join(ownership(each), "value").withColumn(
+        "live", F.col("credential") & (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES))
     kind = F.array(*map(F.lit, KINDS))[F.col("kind_no")]
     span = F.struct("start", "kind_no", "end", kind.alias("kind"), "value", "owners", "repositories", "live")
     listed = judged.where(F.col("live") | (F.col("kind_no") < len(BASE_KINDS)))
@@ -100,12 +108,13 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
 def mask_live_secrets(docs: DataFrame, owner: str = "source", text: str = "text") -> DataFrame:
     """``docs`` with live-looking secrets replaced by a mask; columns and rows unchanged.
 
-    Values that more than ``LIVE_OWNERS`` owners share are examples and stay.
+    Values that many owners or repositories share are examples and stay, as do
+    checksums and other hex strings that no word marks as credentials.
     """
     key, live = unused_name(docs, "secret_id"), unused_name(docs, "secret_values")
     found = scan_secrets(docs, owner, text=text).select(F.col("doc_id").alias(key), F.explode(F.filter("spans", lambda s: s["live"])["value"]).alias(live))
     found = found.groupBy(key).agg(F.collect_set(live).alias(live))
-    spans = F.filter(candidates(F.col(text)), lambda s: F.array_contains(F.col(live), s["value"]))
+    spans = F.filter(candidates(F.col(text)), lambda s: s["credential"] & F.array_contains(F.col(live), s["value"]))
 
     def cut(state: Column, s: Column) -> Column:
         kept = F.concat(state["out"], F.substring(F.col(text), state["at"] + 1, s["start"] - state["at"]), F.lit(MASK))
