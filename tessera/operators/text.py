@@ -74,17 +74,65 @@ def source_overlap(docs: DataFrame, doc_keys: Sequence[str], doc_text: str, sour
 
 def cross_copies(docs: DataFrame, key: str, text: str, n: int = 8) -> DataFrame:
     """Pairs (a < b) of documents sharing at least one distinct word n-gram,
-    with the number shared and the share of a's n-grams."""
+    with the number shared and the share of a's n-grams.
+
+    N-grams that the same documents hold are one class, known by hashes over
+    those documents. Pairs are made once per class and weighted by its n-grams,
+    so a long passage costs no more than a short one.
+    """
     grams = exploded_shingles(docs, [key], text, n)
     totals = grams.groupBy(key).agg(F.count(F.lit(1)).alias("n_a"))
-    a, b = grams.alias("a"), grams.alias("b")
-    pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col(f"a.{key}") < F.col(f"b.{key}"))).groupBy(
-        F.col(f"a.{key}").alias("essay_a"), F.col(f"b.{key}").alias("essay_b")).agg(
-        F.count(F.lit(1)).alias("shared"))
+    holders = grams.groupBy("gram").agg(F.bit_xor(F.xxhash64(key)).alias("h1"), F.bit_xor(F.xxhash64(F.lit(1), F.col(key))).alias("h2"),
+                                        F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
+    classes = grams.join(holders, "gram").groupBy("h1", "h2", "k", key).agg(F.count(F.lit(1)).alias("m"))
+    a, b = (classes.withColumnsRenamed({key: f"essay_{side}"}) for side in "ab")
+    pairs = (a.join(b.drop("m"), ["h1", "h2", "k"]).where(F.col("essay_a") < F.col("essay_b"))
+             .groupBy("essay_a", "essay_b").agg(F.sum("m").alias("shared")))
     return pairs.join(totals.withColumnRenamed(key, "essay_a"), "essay_a").select(
         "essay_a", "essay_b", "shared", (F.lit(100.0) * F.col("shared") / F.col("n_a")).alias("pct_a"))
 
 
+def _placed_shingles(df: DataFrame, keys: Sequence[str], text: str, n: int, place: str) -> DataFrame:
+    """Every word n-gram with its place (from 1) and the words before and after it, null at the ends."""
+    staged = df.select(*keys, words(F.col(text)).alias("_ws"))
+    grams = NGram(n=n, inputCol="_ws", outputCol="_ng").transform(staged)
+    before = F.concat(F.array(F.lit(None).cast("string")), "_ws")
+    after = F.slice("_ws", n + 1, F.greatest(F.size("_ws"), F.lit(1)))
+    zipped = F.arrays_zip(F.col("_ng").alias("gram"), before.alias("before"), after.alias("after"))
+    return grams.select(*keys, F.posexplode(F.slice(zipped, 1, F.size("_ng"))).alias(place, "_g")).select(
+        *keys, (F.col(place) + 1).alias(place), "_g.*")
+
+
+def copied_passages(docs: DataFrame, doc_keys: Sequence[str], doc_text: str, sources: DataFrame, source_key: str,
+                    source_text: str, n: int = 5) -> DataFrame:
+    """The longest runs of at least ``n`` words that a document shares with a source.
+
+    One row per pair of places: ``doc_word`` and ``source_word`` are the
+    positions of the first word, from 1, ``n_words`` the length, ``passage`` the
+    words. Equal n-grams of both sides lie on a diagonal (document place minus
+    source place). Only those where the run can't be made longer to the left or
+    right leave the join, two at most for each passage; in order, the k-th left
+    end of a diagonal belongs to the k-th right end.
+    """
+    keys = list(doc_keys)
+    d = _placed_shingles(docs, keys, doc_text, n, "doc_word")
+    s = _placed_shingles(sources, [source_key], source_text, n, "source_word").withColumnsRenamed(
+        {"before": "s_before", "after": "s_after"})
+    differ = lambda x, y: F.col(x).isNull() | F.col(y).isNull() | (F.col(x) != F.col(y))
+    ends = (d.join(s, "gram").withColumns({"first": differ("before", "s_before"), "last": differ("after", "s_after")})
+            .where(F.col("first") | F.col("last")))
+    runs = ends.groupBy(*keys, source_key, (F.col("doc_word") - F.col("source_word")).alias("_diagonal")).agg(
+        F.array_sort(F.collect_list(F.when(F.col("first"), F.col("doc_word")))).alias("from"),
+        F.array_sort(F.collect_list(F.when(F.col("last"), F.col("doc_word")))).alias("to"))
+    runs = runs.select(*keys, source_key, "_diagonal", F.explode(F.arrays_zip("from", "to")).alias("_r")).select(
+        *keys, source_key, F.col("_r.from").alias("doc_word"), (F.col("_r.from") - F.col("_diagonal")).alias("source_word"),
+        (F.col("_r.to") - F.col("_r.from") + n).alias("n_words"))
+    texts = sources.select(source_key, words(F.col(source_text)).alias("_ws"))
+    return runs.join(texts, source_key).select(
+        *keys, source_key, "doc_word", "source_word", "n_words",
+        F.array_join(F.slice("_ws", F.col("source_word"), F.col("n_words")), " ").alias("passage"))
+
+
 def resolve_citations(refs: DataFrame, ref_col: str, sections: DataFrame, order_col: str,
                       section_col: str = "section", other_cols: Sequence[str] = ("chapter", "chapter_name",
                                                                                "section_name", "description"),

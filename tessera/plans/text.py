@@ -77,6 +77,53 @@ SELECT essay_a, essay_b, shared, 100.0 * shared / t.n AS pct_a FROM p JOIN t ON
 """
 
 
+def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of at least five words that each essay revision shares with
+    a statute section, and where they stand in both."""
+    found = TX.copied_passages(essays(spark, folder), ["essay_id", "revision"], "essay",
+                               read_table(spark, folder, "statute_sections"), "section", "description", n=5)
+    return found.withColumnsRenamed({"doc_word": "essay_word", "source_word": "section_word"})
+
+
+COPIED_PASSAGES_SQL = f"""
+WITH e AS (SELECT essay_id, revision, {_words_sql('essay')} AS ws FROM essays),
+s AS (SELECT section, {_words_sql('description')} AS ws FROM statute_sections),
+eg AS (SELECT essay_id, revision, i, array_to_string(ws[i:i + 4], ' ') AS gram
+       FROM e, LATERAL (SELECT unnest(range(1, len(ws) - 3)) AS i) r),
+sg AS (SELECT section, j, array_to_string(ws[j:j + 4], ' ') AS gram
+       FROM s, LATERAL (SELECT unnest(range(1, len(ws) - 3)) AS j) r),
+hits AS (SELECT essay_id, revision, section, i, j,
+         i - row_number() OVER (PARTITION BY essay_id, revision, section, i - j ORDER BY i) AS run FROM eg JOIN sg USING (gram)),
+runs AS (SELECT essay_id, revision, section, min(i) AS i, min(j) AS j, count(*) + 4 AS n
+         FROM hits GROUP BY essay_id, revision, section, i - j, run)
+SELECT essay_id, revision, section, i::INTEGER AS essay_word, j::INTEGER AS section_word, n::INTEGER AS n_words,
+       array_to_string(ws[i:i + n - 1], ' ') AS passage FROM runs JOIN e USING (essay_id, revision)
+"""
+
+
+def essay_review_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What a grader sees of every essay: its latest revision with score, text
+    copied from statutes, and the other essay that shares most word 8-grams."""
+    e = essays(spark, folder)
+    counts = e.groupBy("essay_id").agg(F.count(F.lit(1)).cast("int").alias("n_revisions"))
+    latest = latest_revisions(e)
+    shown = latest.select("essay_id", "revision", F.size(TX.words(F.col("essay"))).alias("n_words"))
+    overlap = TX.source_overlap(latest, ["essay_id", "revision"], "essay",
+                                read_table(spark, folder, "statute_sections"), "section", "description", n=5)
+    grams = TX.with_shingles(latest, "essay", 8).select("essay_id", F.size("grams").alias("n_grams"))
+    copies = TX.cross_copies(latest, "essay_id", "essay", n=8)
+    both = copies.select(F.col("essay_a").alias("essay_id"), F.col("essay_b").alias("other"), "shared").union(
+        copies.select("essay_b", "essay_a", "shared"))
+    closest = both.groupBy("essay_id").agg(F.max(F.struct("shared", (-F.col("other")).alias("least"))).alias("_c"))
+    score = essay_score_lookup(spark, folder).select("essay_id", "revision", F.col("ratio").alias("score_ratio"))
+    job = (shown.join(counts, "essay_id").join(score, ["essay_id", "revision"])
+           .join(overlap, ["essay_id", "revision"]).join(grams, "essay_id").join(closest, "essay_id", "left"))
+    return job.select(
+        "essay_id", "revision", "n_revisions", "n_words", "score_ratio", "overlap_pct", "band",
+        (-F.col("_c.least")).alias("closest_essay"),
+        F.coalesce(F.lit(100.0) * F.col("_c.shared") / F.nullif(F.col("n_grams"), F.lit(0)), F.lit(0.0)).alias("closest_pct"))
+
+
 def resolve_citations_of(spark: SparkSession, folder: str, refs: DataFrame, ref_col: str = "ref") -> DataFrame:
     """Resolve a table of free-text references against the statute sections."""
     s = sections(spark, folder)
@@ -156,3 +203,19 @@ SELECT essay_id, revision, CAST(coalesce(CASE essay_set WHEN 1 THEN 12 WHEN 2 TH
   WHEN 5 THEN 4 WHEN 6 THEN 4 WHEN 7 THEN 30 WHEN 8 THEN 60 END, 10) AS ratio
 FROM essays
 """
+
+
+ESSAY_REVIEW_JOB_SQL = f"""
+WITH latest AS (SELECT essay_id, max(revision) AS revision, count(*)::INTEGER AS n_revisions FROM essays GROUP BY essay_id),
+texts AS (SELECT essay_id, revision, n_revisions, essay FROM essays JOIN latest USING (essay_id, revision)),
+overlap AS ({ESSAY_SOURCE_OVERLAP_SQL}),
+pairs AS ({ESSAY_CROSS_COPIES_SQL}),
+g AS ({_grams_sql('texts', 'essay_id', 'essay', 8)}),
+size AS (SELECT essay_id, count(*) AS n FROM g GROUP BY essay_id),
+both_ways AS (SELECT essay_a AS essay_id, essay_b AS other, shared FROM pairs UNION ALL SELECT essay_b, essay_a, shared FROM pairs),
+closest AS (SELECT *, row_number() OVER (PARTITION BY essay_id ORDER BY shared DESC, other) AS r FROM both_ways)
+SELECT essay_id, revision, n_revisions, len({_words_sql('essay')})::INTEGER AS n_words, ratio AS score_ratio, overlap_pct, band,
+       other AS closest_essay, coalesce(100.0 * shared / size.n, 0.0) AS closest_pct
+FROM texts JOIN ({ESSAY_SCORE_LOOKUP_SQL}) score USING (essay_id, revision) JOIN overlap USING (essay_id, revision)
+LEFT JOIN size USING (essay_id) LEFT JOIN (SELECT * FROM closest WHERE r = 1) best USING (essay_id)
+"""

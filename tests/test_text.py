@@ -1,3 +1,6 @@
+import random
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ import pytest
 CASES = [
     (TP.essay_source_overlap, TP.ESSAY_SOURCE_OVERLAP_SQL),
     (TP.essay_cross_copies, TP.ESSAY_CROSS_COPIES_SQL),
+    (TP.copied_passages, TP.COPIED_PASSAGES_SQL),
+    (TP.essay_review_job, TP.ESSAY_REVIEW_JOB_SQL),
     (TP.chunk_texts, TP.CHUNK_TEXTS_SQL),
     (TP.essay_score_lookup, TP.ESSAY_SCORE_LOOKUP_SQL),
 ]
@@ -20,6 +25,31 @@ def test_matches_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sql, sf01)
 
 
+def test_passages_match_brute_force(spark):
+    """Runs of few different words, so that passages repeat, touch and overlap."""
+    rng = random.Random(1)
+    text = lambda n: " ".join(rng.choice(["A", "b,", "(c)"]) for _ in range(rng.randrange(n)))
+    docs = [(i, text(40)) for i in range(12)] + [(20, "a " * 30), (21, ""), (22, None)]
+    sources = [(f"s{i}", text(30)) for i in range(5)] + [("s9", "a a a a a a a"), ("s10", None)]
+    want = []
+    for i, a in docs:
+        a = re.findall("[abc]", (a or "").lower())
+        for k, b in sources:
+            b = re.findall("[abc]", (b or "").lower())
+            for x in range(len(a)):
+                for y in range(len(b)):
+                    if x and y and a[x - 1] == b[y - 1]:
+                        continue
+                    n = 0
+                    while x + n < len(a) and y + n < len(b) and a[x + n] == b[y + n]:
+                        n += 1
+                    if n >= 5:
+                        want.append((i, k, x + 1, y + 1, n, " ".join(a[x:x + n])))
+    got = TX.copied_passages(spark.createDataFrame(docs, "id long, t string"), ["id"], "t",
+                             spark.createDataFrame(sources, "source string, d string"), "source", "d", n=5)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_chunks_rejoin(spark, sf01):
     ch = TP.chunk_texts(spark, sf01).groupBy("essay_id", "revision").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("chunk_no", "chunk"))), lambda s: s["chunk"]),
