@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.quantiles import exact_quantiles
+from tessera.operators.quantiles import column_bounds, exact_quantiles, order_statistics
+from tessera.session import cut_lineage
 
 EULER = 0.5772156649015329
 
@@ -153,3 +154,40 @@ def isolation_forest(df: DataFrame, features: Sequence[str], key: str, trees: in
         return scored.withColumn("is_anomaly", F.col("anomaly_score") < 0)
     cut = scored.agg(F.percentile_approx("anomaly_score", float(contamination), 10000)).first()[0]
     return scored.withColumn("is_anomaly", F.col("anomaly_score") <= F.lit(cut))
+
+
+def multivariate_outliers(df: DataFrame, features: Sequence[str], keys: Sequence[str], share: float = 0.03,
+                          trees: int = 100, sample_size: int = 256, seed: int = 42) -> DataFrame:
+    """``df`` without repeated keys, plus ``score`` (lower is more anomalous) and
+    ``is_outlier`` for the ``share`` of rows with the lowest scores.
+
+    Nulls count as the column's median. Rows get into the trees' samples by a
+    hash of their keys and values, so their order plays no part. The cut is the
+    exact score at that rank; rows that tie with it are marked too. Under ten
+    rows nothing is marked.
+    """
+    cols = list(features)
+    rows = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).dropDuplicates(list(keys))
+    medians = {c: m[0] for c, m in exact_quantiles(rows, cols, [0.5]).items()}
+    rows = rows.fillna({c: 0.0 if m is None else m for c, m in medians.items()}, cols)
+    n = rows.count()
+    # A tree needs few rows; most are left out before they are dealt to trees.
+    row = F.xxhash64(*keys, *cols)
+    pool = min(1.0, 8.0 * trees * sample_size / max(n, 1))
+    forest = fit_forest(rows.withColumn("_row", row).where(F.pmod("_row", F.lit(1_000_003)) < 1_000_003 * pool),
+                        cols, "_row", trees, sample_size, seed)
+    usual = float(c_factor(float(forest[0]["psi"]))) or 1.0 if forest else 1.0
+
+    @F.pandas_udf("double")
+    def score(values: pd.DataFrame) -> pd.Series:
+        if not forest:
+            return pd.Series(np.zeros(len(values)))
+        return pd.Series(0.5 - np.power(2.0, -path_lengths(values.to_numpy(dtype=float), forest) / usual))
+
+    scored = cut_lineage(rows.withColumn("score", score(F.struct(*cols))))
+    marked = round(n * share) if n >= 10 else 0
+    if not marked:
+        return scored.withColumn("is_outlier", F.lit(False))
+    counts, bounds = column_bounds(scored, ["score"])
+    cut = order_statistics(scored, ["score"], {"score": [marked - 1]}, counts, bounds)["score", marked - 1]
+    return scored.withColumn("is_outlier", F.col("score") <= cut)

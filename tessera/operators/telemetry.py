@@ -9,8 +9,9 @@ holds a tenth of all rows never gathers its raw readings in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import trim_ws
@@ -34,11 +35,16 @@ FAULT_MATERIALS = {
 }
 
 
+def is_complete(df: DataFrame, required: Sequence[str] = REQUIRED) -> Column:
+    """Whether no required field of a row is null."""
+    return reduce(Column.__and__, [F.col(c).isNotNull() for c in required])
+
+
 def clean_readings(df: DataFrame, required: Sequence[str] = REQUIRED, kw_columns: Sequence[str] = ()
                    ) -> DataFrame:
     """Drop rows with any null required field, convert kilowatt columns to watts,
     and keep exact repeated rows once."""
-    out = df.dropna(subset=list(required))
+    out = df.where(is_complete(df, required))
     for c in kw_columns:
         out = out.withColumn(c, F.col(c) * 1000.0)
     return out.dropDuplicates()
@@ -195,3 +201,34 @@ def overview(readings: DataFrame, faults: DataFrame) -> DataFrame:
           (flagged / devices) if devices else 0.0)],
         "rows long, devices long, first_ts timestamp_ntz, last_ts timestamp_ntz, flagged long, healthy long, "
         "flagged_rate double")
+
+
+def outage_episodes(readings: DataFrame, on_watts: float = 5.0) -> DataFrame:
+    """Longest runs of night readings (18:00 to 06:00) at which a device is dark.
+
+    ``readings`` has ``node_id, timestamp, power_w``; repeated readings and those
+    without power count once or not at all. ``restored_ts`` is the next night
+    reading, null if there is none. Runs are found within each day of a device,
+    so that a busy one is spread over tasks; only each day's first and last run
+    can go on in another day, and those are joined afterwards.
+    """
+    hour = F.hour("timestamp")
+    night = (readings.where(F.col("power_w").isNotNull() & ((hour >= 18) | (hour < 6))).dropDuplicates(["node_id", "timestamp"])
+             .select("node_id", "timestamp", (F.col("power_w") > on_watts).alias("lit"), F.to_date("timestamp").alias("day")))
+
+    def runs(df: DataFrame, order: Sequence[str], keys: Sequence[str], ends: Column) -> DataFrame:
+        """``run``: how many rows before this one end a run."""
+        before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn("run", F.coalesce(F.sum(ends.cast("long")).over(before), F.lit(0)))
+
+    dark = F.when(~F.col("lit"), F.col("timestamp"))
+    of_day = runs(night, ["timestamp"], ["node_id", "day"], F.col("lit")).groupBy("node_id", "day", "run").agg(
+        F.min(dark).alias("start_ts"), F.max(dark).alias("last_dark_ts"),
+        F.max(F.when(F.col("lit"), F.col("timestamp"))).alias("restored_ts"), F.count(dark).alias("n_readings"))
+    open_ended = (F.col("run") == 0) | F.col("restored_ts").isNull()
+    edges = of_day.where(open_ended).withColumnRenamed("run", "of_day")
+    joined = runs(edges, ["day", "of_day"], ["node_id"], F.col("restored_ts").isNotNull()).groupBy("node_id", "run").agg(
+        F.min("start_ts").alias("start_ts"), F.max("last_dark_ts").alias("last_dark_ts"),
+        F.max("restored_ts").alias("restored_ts"), F.sum("n_readings").alias("n_readings"))
+    columns = ["node_id", "start_ts", "last_dark_ts", "restored_ts", "n_readings"]
+    return of_day.where(~open_ended).select(columns).union(joined.select(columns)).where(F.col("n_readings") > 0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalars import mask_identifier
 from tessera.operators import records as R
-from tessera.session import job_dir
+from tessera.session import output_dir
 from tessera.sources.tables import read_table
 
 
@@ -57,8 +57,8 @@ def mutation_intake_job(spark: SparkSession, folder: str) -> DataFrame:
     accepted = checked.where("is_valid").drop("errors", "warnings", "is_valid").withColumn(
         "aadhaar", mask_identifier(F.col("aadhaar")))
     quarantined = checked.where(~F.col("is_valid")).drop("is_valid")
-    accepted.write.mode("overwrite").parquet(job_dir(spark, "mutation_intake", "accepted"))
-    quarantined.write.mode("overwrite").parquet(job_dir(spark, "mutation_intake", "quarantine"))
+    accepted.write.mode("overwrite").parquet(output_dir(spark, folder, "mutation_intake", "accepted"))
+    quarantined.write.mode("overwrite").parquet(output_dir(spark, folder, "mutation_intake", "quarantine"))
     return checked.select("app_id", F.when(F.col("is_valid"), "accepted").otherwise("quarantined").alias("status"),
                           F.size("errors").cast("int").alias("n_errors"))
 

@@ -444,3 +444,25 @@ def explore_statement_roles(spark: SparkSession, folder: str) -> DataFrame:
 def recipe_json(steps) -> str:
     """A recipe as portable JSON text."""
     return json.dumps(list(steps), sort_keys=True)
+
+
+def price_quality_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity, accuracy and integrity of the raw price feed, on the parsed prices."""
+    return Q.price_dimensions(read_table(spark, folder, "commodity_prices"), "min_price", "modal_price", "max_price")
+
+
+_PRICES = ["min_price", "max_price", "modal_price"]
+PRICE_QUALITY_DIMENSIONS_SQL = (
+    "WITH t AS (SELECT " + ", ".join(f"{_sentinel_sql(c)} AS {c}" for c in _PRICES) + " FROM commodity_prices), "
+    "s AS (SELECT *, " + ", ".join(f"regexp_replace({c}, '[,\\s]', '', 'g') AS t_{c}" for c in _PRICES) + " FROM t), "
+    "n AS (SELECT *, " + ", ".join(f"CASE WHEN regexp_full_match(t_{c}, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)') THEN t_{c}::DOUBLE END AS v_{c}" for c in _PRICES) + " FROM s), "
+    "d AS (" + " UNION ALL ".join(
+        f"SELECT 'validity' AS dimension, '{c}' AS column_name, count({c}) AS checked, "
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND (v_{c} IS NULL OR v_{c} < 0)) AS failing FROM n UNION ALL "
+        f"SELECT 'accuracy', '{c}', count(v_{c}), count(*) FILTER (WHERE (v_{c} < q1 - 1.5 * (q3 - q1) OR v_{c} > q3 + 1.5 * (q3 - q1)) AND abs(v_{c} - m) > 3 * sd) "
+        f"FROM n, (SELECT quantile_cont(v_{c}, 0.25) AS q1, quantile_cont(v_{c}, 0.75) AS q3, avg(v_{c}) AS m, stddev_samp(v_{c}) AS sd FROM n)" for c in _PRICES) + "), "
+    "a AS (SELECT * FROM d UNION ALL SELECT dimension, '__all__', sum(checked), sum(failing) FROM d GROUP BY dimension UNION ALL "
+    "SELECT 'integrity', '__all__', count(*), count(*) FILTER (WHERE v_min_price IS NOT NULL AND v_max_price IS NOT NULL "
+    "AND (v_min_price > v_modal_price OR v_modal_price > v_max_price)) FROM n) SELECT dimension, column_name, checked::BIGINT AS checked, failing::BIGINT AS failing, "
+    "CASE WHEN checked = 0 THEN 100.0 ELSE 100.0 * (1 - failing / checked) END AS score FROM a"
+)

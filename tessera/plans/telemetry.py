@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tessera.operators import anomaly
 from tessera.operators import series as S
 from tessera.operators import telemetry as TL
-from tessera.session import job_dir
+from tessera.operators.quality import Issue, issue_rows, severity_of
+from tessera.session import output_dir
 from tessera.sources.tables import read_table
 
 AS_OF = "2026-04-01"
@@ -21,8 +22,14 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_power_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable readings: no null measure, exact repeats kept once."""
-    return TL.clean_readings(readings(spark, folder).select(*CLEAN_COLUMNS))
+    """Usable readings: no null measure, exact repeats kept once. How many rows
+    were dropped for either reason is written to the table ``dropped_readings``."""
+    raw = readings(spark, folder).select(*CLEAN_COLUMNS)
+    clean = TL.clean_readings(raw)
+    rows, complete = raw.agg(F.count(F.lit(1)), F.count_if(TL.is_complete(raw))).first()
+    spark.createDataFrame([("null measure", rows - complete), ("repeated", complete - clean.count())], "reason string, rows long").write.mode(
+        "overwrite").parquet(output_dir(spark, folder, "dropped_readings"))
+    return clean
 
 
 CLEAN_POWER_READINGS_SQL = """
@@ -83,7 +90,7 @@ FROM f
 def device_work_orders(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Work orders for every faulty device, written to the work-order table and read back."""
     orders = TL.work_orders(classify_device_faults(spark, folder), as_of)
-    path = job_dir(spark, "work_orders")
+    path = output_dir(spark, folder, "work_orders")
     orders.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("work_order_id", "node_id", "fault_type", "priority", "hours",
                                            "complexity")
@@ -196,3 +203,32 @@ def streetlight_fault_job(spark: SparkSession, folder: str, as_of: str = AS_OF)
            .join(orders, "node_id", "left").join(truth, "node_id", "left"))
     return out.withColumn("fault_type", F.coalesce("fault_type", F.lit("unknown"))).withColumn(
         "truth", F.coalesce("truth", F.lit("unknown"))).withColumn("match", F.col("truth") == F.col("fault_type"))
+
+
+MEASURES = ["voltage_v", "current_a", "power_w", "brightness_pct"]
+
+
+def multivariate_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that are odd as a combination of values: the 3% that an isolation
+    forest parts most easily from the rest. Their number is written to the table
+    ``reading_issues`` as an accuracy issue, in the form of the quality issues."""
+    found = anomaly.multivariate_outliers(readings(spark, folder), MEASURES, ["node_id", "timestamp"])
+    marked, rows = found.agg(F.count_if("is_outlier"), F.count(F.lit(1))).first()
+    issues = [Issue("accuracy", "__all__", severity_of(100.0 * marked / max(rows, 1), 8, 2), marked)] if marked else []
+    issue_rows(spark, issues).write.mode("overwrite").parquet(output_dir(spark, folder, "reading_issues"))
+    return found.select("node_id", "timestamp", "score", "is_outlier")
+
+
+def device_outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """When each street light stayed dark at night, and for how long."""
+    return TL.outage_episodes(readings(spark, folder).select("node_id", "timestamp", "power_w"))
+
+
+DEVICE_OUTAGE_EPISODES_SQL = """
+WITH night AS (SELECT DISTINCT node_id, timestamp, power_w > 5 AS lit FROM light_readings
+               WHERE power_w IS NOT NULL AND (hour(timestamp) >= 18 OR hour(timestamp) < 6)),
+runs AS (SELECT *, CASE WHEN lead(lit) OVER w THEN lead(timestamp) OVER w END AS next_lit, count(*) FILTER (WHERE lit) OVER (w ROWS UNBOUNDED PRECEDING) AS run
+         FROM night WINDOW w AS (PARTITION BY node_id ORDER BY timestamp))
+SELECT node_id, min(timestamp) AS start_ts, max(timestamp) AS last_dark_ts, max(next_lit) AS restored_ts, count(*) AS n_readings
+FROM runs WHERE NOT lit GROUP BY node_id, run
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,15 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tessera", *parts])
 
 
+def output_dir(spark: SparkSession, folder: str, *parts: str) -> str:
+    """Where a job over the tables in ``folder`` keeps an output table.
+
+    The name holds a checksum of ``folder``: a run over other tables never
+    overwrites what an earlier result still reads.
+    """
+    return job_dir(spark, *parts, f"{zlib.crc32(folder.rstrip('/').encode()):08x}")
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder below :func:`job_dir` for one run."""
     return job_dir(spark, *parts, uuid.uuid4().hex)

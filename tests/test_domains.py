@@ -10,6 +10,7 @@ from tests.oracle import assert_same
 CASES = [
     (FN.categorize_transactions, FN.CATEGORIZE_TRANSACTIONS_SQL),
     (FN.spend_breakdown, FN.SPEND_BREAKDOWN_SQL),
+    (FN.account_monthly_cashflow, FN.ACCOUNT_MONTHLY_CASHFLOW_SQL),
     (FN.household_metrics, FN.HOUSEHOLD_METRICS_SQL),
     (FN.validate_household_profiles, FN.VALIDATE_HOUSEHOLD_PROFILES_SQL),
     (LD.validate_mutation_requests, LD.VALIDATE_MUTATION_REQUESTS_SQL),

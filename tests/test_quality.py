@@ -13,6 +13,7 @@ CASES = [
     (Q.value_histogram, Q.VALUE_HISTOGRAM_SQL),
     (Q.null_matrix_preview, Q.NULL_MATRIX_PREVIEW_SQL),
     (Q.value_distribution, Q.VALUE_DISTRIBUTION_SQL),
+    (Q.price_quality_dimensions, Q.PRICE_QUALITY_DIMENSIONS_SQL),
     (Q.median_impute, Q.MEDIAN_IMPUTE_SQL),
     (Q.grouped_median_impute, Q.GROUPED_MEDIAN_IMPUTE_SQL),
     (Q.mode_impute, Q.MODE_IMPUTE_SQL),
