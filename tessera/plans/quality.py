@@ -17,6 +17,7 @@ from tessera.operators import cleaning as C
 from tessera.operators import fuzzy
 from tessera.operators import profile as P
 from tessera.operators import quality as Q
+from tessera.operators import rule_cleaning
 from tessera.session import fresh_dir
 from tessera.sources.tables import FILE_COL, ROW_COL, read_in_file_order, read_table
 
@@ -466,3 +467,9 @@ PRICE_QUALITY_DIMENSIONS_SQL = (
     "AND (v_min_price > v_modal_price OR v_modal_price > v_max_price)) FROM n) SELECT dimension, column_name, checked::BIGINT AS checked, failing::BIGINT AS failing, "
     "CASE WHEN checked = 0 THEN 100.0 ELSE 100.0 * (1 - failing / checked) END AS score FROM a"
 )
+
+
+def auto_clean_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """The steps that clean the raw temperature table by rules, in order."""
+    _, steps = rule_cleaning.clean_by_rules(read_table(spark, folder, "surface_temps"))
+    return rule_cleaning.step_rows(spark, steps)

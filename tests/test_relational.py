@@ -7,7 +7,9 @@ import os
 import tempfile
 
 from tessera.operators.relational import lookup_with_default, ordered_preview, rank_by_composite
-from tessera.sources.files import explode_keyed_map, read_json_records, read_text_corpus
+from pyspark.sql import Row
+
+from tessera.sources.files import explode_keyed_map, load_json_records, read_json_records, read_text_corpus
 
 
 def test_rank_by_composite_top_k_per_owner(spark):
@@ -38,7 +40,7 @@ def test_json_records_and_keyed_maps(spark):
     with open(os.path.join(folder, "a.json"), "w") as fh:
         fh.write(json.dumps({"tier": "tier1", "shares": {"food": 40.0, "rent": 12.5}}) + "\n")
         fh.write(json.dumps({"tier": "tier2", "shares": {"food": 38.0}}) + "\n")
-    df = read_json_records(spark, folder, "tier string, shares map<string, double>")
+    df, _ = read_json_records(spark, folder, "tier string, shares map<string, double>")
     rows = sorted(tuple(r) for r in explode_keyed_map(df, "shares", "category", "share").collect())
     assert rows == [("tier1", "food", 40.0), ("tier1", "rent", 12.5), ("tier2", "food", 38.0)]
 
@@ -51,3 +53,14 @@ def test_text_corpus_one_row_per_file(spark):
             fh.write(text)
     got = {os.path.basename(r["path"]): r["text"] for r in read_text_corpus(spark, folder).collect()}
     assert got == texts
+
+
+def test_damaged_json_lines_stay_whole(spark, tmp_path):
+    """Made-up lines: whole records in any field order, and lines damaged in different ways."""
+    whole = ['{"id": 1, "name": "a", "debts": []}', '{"name": "b", "id": 2}', ' {"id": null, "debts": [{"x": 1.5}], "more": [1]} ', "{}"]
+    damaged = ['{"id": 3, "name": "c', '{"id": 4}{"id": 5}', '{"id": 6} rest', '[{"id": 7}]', '{"id": "eight"}', "", "null", "7", '{"id": 9},{"id": 10}', "{'id' 3}"]
+    (tmp_path / "lines.json").write_text("\n".join(whole + damaged) + "\n")
+    kept = load_json_records(spark, str(tmp_path / "lines.json"), "id int, name string, debts array<struct<x: double>>", str(tmp_path / "aside"))
+    assert sorted(map(str, (tuple(r) for r in kept.collect()))) == sorted(map(str, [
+        (1, "a", []), (2, "b", None), (None, None, [Row(x=1.5)]), (None, None, None)]))
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "aside")).collect()) == sorted(damaged)
