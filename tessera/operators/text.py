@@ -3,8 +3,8 @@ vectors and nearest neighbours, chunking, revision diffs and phrase spans.
 
 Word splitting, shingling and matching are array expressions and equi-joins
 on shingle text, so the heavy work is Spark shuffles; Python workers are used
-only where the semantics need a sequence algorithm (``difflib`` diffs, greedy
-phrase claiming) or a dense top-k against a fixed reference corpus.
+only where the semantics need a sequence algorithm (gaps of diffs, greedy
+phrase claiming).
 """
 
 from __future__ import annotations
@@ -12,11 +12,10 @@ from __future__ import annotations
 import difflib
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.ml.feature import HashingTF, NGram, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,44 +179,36 @@ def lexical_vectors(df: DataFrame, text: str, num_features: int = 4096, out: str
     return v.withColumn(out, vector_to_array("_unit")).drop("_tok", "_tf", "_unit")
 
 
-def knn_against_reference(queries: DataFrame, query_key: str, corpus: DataFrame, corpus_key: str,
-                          corpus_label: str, k: int = 3, vector: str = "vector", max_corpus_rows: int = 200_000
-                          ) -> DataFrame:
-    """The ``k`` nearest corpus rows (L2) per query row, with a ``- `` bulleted context.
+def nearest_by_terms(queries: DataFrame, query_key: str, corpus: DataFrame, corpus_key: str, corpus_label: str,
+                     k: int = 3, vector: str = "vector") -> DataFrame:
+    """The ``k`` nearest corpus rows (L2, ties to the smaller key) per query row,
+    with a ``- `` bulleted context. Vectors are of length 1 or 0, without negative parts.
 
-    The corpus is a reference table of bounded size: its row count is checked
-    against ``max_corpus_rows`` before it is shipped to the executors, and each
-    Arrow batch of queries is scored against it with one matrix product.
+    Only rows that share a term can be nearer than others of their length, so
+    the non-zero parts of both sides are joined by term and their products
+    added up; no side has to fit one task.
     """
-    n = corpus.count()
-    if n > max_corpus_rows:
-        raise ValueError(f"reference corpus has {n} rows, above the {max_corpus_rows} broadcast bound")
-    rows = corpus.select(corpus_key, corpus_label, vector).collect()
-    ids = [r[corpus_key] for r in rows]
-    labels = [r[corpus_label] for r in rows]
-    M = np.asarray([r[vector] for r in rows], dtype=np.float32) if rows else np.zeros((0, 1), np.float32)
-    bc = queries.sparkSession.sparkContext.broadcast((ids, labels, M))
-    schema = T.StructType([queries.schema[query_key], T.StructField("neighbours", T.ArrayType(T.StringType())),
-                           T.StructField("distances", T.ArrayType(T.DoubleType())),
-                           T.StructField("context", T.StringType())])
-
-    def score(batches):
-        cid, clab, C = bc.value
-        cn = (C * C).sum(axis=1)
-        kk = min(k, len(cid))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            Q = np.asarray(pdf[vector].tolist(), dtype=np.float32)
-            d2 = np.maximum((Q * Q).sum(axis=1)[:, None] + cn[None, :] - 2.0 * Q @ C.T, 0.0)
-            order = np.lexsort((np.tile(np.arange(len(cid)), (len(Q), 1)), d2), axis=1)[:, :kk] if kk else \
-                np.zeros((len(Q), 0), dtype=int)
-            nb = [[str(cid[j]) for j in row] for row in order]
-            ds = [[float(np.sqrt(d2[i, j])) for j in row] for i, row in enumerate(order)]
-            ctx = ["\n".join("- " + str(clab[j]) for j in row) for row in order]
-            yield pd.DataFrame({query_key: pdf[query_key], "neighbours": nb, "distances": ds, "context": ctx})
-
-    return queries.select(query_key, vector).mapInPandas(score, schema)
+    length = F.aggregate(vector, F.lit(0.0), lambda n, x: n + x * x)
+    parts = lambda df, *keys: df.select(*keys, F.posexplode(vector).alias("term", "weight")).where("weight > 0")
+    products = parts(queries, query_key).withColumnRenamed("weight", "w").join(
+        parts(corpus.withColumn("size", length), corpus_key, "size"), "term")
+    shared = products.groupBy(query_key, corpus_key).agg(F.sum(F.col("w") * F.col("weight")).alias("dot"), F.max("size").alias("size"))
+    # A query that shares terms with fewer than k rows gets the shortest of the others: the first 3k hold enough of them.
+    others = [(r[0], r[1]) for r in corpus.select(corpus_key, length.alias("size")).orderBy("size", corpus_key).limit(3 * k).collect()]
+    filler = F.array(*[F.struct(F.lit(key).alias(corpus_key), F.lit(0.0).alias("dot"), F.lit(size).alias("size")) for key, size in others])
+    if others:
+        shared = shared.union(queries.select(query_key, F.explode(filler).alias("o")).select(query_key, "o.*")).groupBy(
+            query_key, corpus_key).agg(F.max("dot").alias("dot"), F.max("size").alias("size"))
+    nearness = Window.partitionBy(query_key).orderBy(F.round(F.col("size") - 2 * F.col("dot"), 12), corpus_key)
+    best = shared.withColumn("rank", F.row_number().over(nearness)).where(F.col("rank") <= k).join(
+        corpus.select(corpus_key, corpus_label), corpus_key)
+    found = best.groupBy(query_key).agg(F.array_sort(F.collect_list(F.struct(
+        "rank", F.col(corpus_key).cast("string").alias("key"), (F.col("size") - 2 * F.col("dot")).alias("rest"), F.col(corpus_label).alias("label")))).alias("n"))
+    out = queries.select(query_key, length.alias("size")).join(found, query_key, "left")
+    near = F.coalesce("n", F.array().cast(found.schema["n"].dataType))
+    return out.select(query_key, F.transform(near, lambda x: x["key"]).alias("neighbours"),
+                      F.transform(near, lambda x: F.sqrt(F.greatest(F.col("size") + x["rest"], F.lit(0.0)))).alias("distances"),
+                      F.array_join(F.transform(near, lambda x: F.concat(F.lit("- "), F.coalesce(x["label"], F.lit("")))), "\n").alias("context"))
 
 
 def chunk_text(df: DataFrame, keys: Sequence[str], text: str, size: int = 1000) -> DataFrame:
@@ -240,35 +231,81 @@ DIFF_SCHEMA = T.StructType([
 ])
 
 
+#: Words of a run that marks the same place in two revisions.
+ANCHOR_WORDS = 6
+
+
+def anchors(pairs: DataFrame, keys: Sequence[str], n: int = ANCHOR_WORDS) -> DataFrame:
+    """Places (from 0) where ``old`` and ``new`` have the same ``n`` words, a run
+    that each text holds once: ``keys`` and ``anchors``, in order of both texts.
+
+    Runs that changed places with others are left out, so that the rest never cross.
+    """
+    def single(side: str, place: str) -> DataFrame:
+        grams = NGram(n=n, inputCol="_w", outputCol="_g").transform(pairs.select(*keys, F.split(F.trim(F.regexp_replace(F.coalesce(side, F.lit("")), r"(?U)\s+", " ")), " ").alias("_w")))
+        return (grams.select(*keys, F.posexplode("_g").alias(place, "gram")).groupBy(*keys, "gram")
+                .agg(F.min(place).alias(place), F.count(F.lit(1)).alias("times")).where("times = 1").drop("times"))
+
+    order = Window.partitionBy(*keys).orderBy("i")
+    before = F.max("j").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min("j").over(order.rowsBetween(1, Window.unboundedFollowing))
+    both = single("old", "i").join(single("new", "j"), [*keys, "gram"]).withColumns({"before": before, "after": after})
+    kept = both.where((F.coalesce("before", F.lit(-1)) < F.col("j")) & (F.col("after").isNull() | (F.col("after") > F.col("j"))))
+    return kept.groupBy(*keys).agg(F.array_sort(F.collect_list(F.array("i", "j"))).alias("anchors"))
+
+
+def diff_between(a: list[str], b: list[str], places: Sequence[Sequence[int]], n: int = ANCHOR_WORDS) -> list[tuple[str, int, int, int, int]]:
+    """Runs ``(op, old start, old end, new start, new end)``: equal at the anchors, compared word by word in the gaps."""
+    runs: list[list] = []
+
+    def add(op: str, i1: int, i2: int, j1: int, j2: int) -> None:
+        if runs and runs[-1][0] == op == "equal":
+            runs[-1][2], runs[-1][4] = i2, j2
+        elif i1 < i2 or j1 < j2:
+            runs.append([op, i1, i2, j1, j2])
+
+    i = j = 0
+    for x, y in [*places, (len(a), len(b))]:
+        if x < i and x - i == y - j:  # goes on from the anchor before
+            x, y = i, j
+        elif x < i or y < j:
+            continue
+        for op, i1, i2, j1, j2 in difflib.SequenceMatcher(None, a[i:x], b[j:y], autojunk=False).get_opcodes():
+            add(op, i + i1, i + i2, j + j1, j + j2)
+        i, j = x, y
+        while i < len(a) and j < len(b) and a[i] == b[j]:
+            add("equal", i, i + 1, j, j + 1)
+            i, j = i + 1, j + 1
+    return [tuple(r) for r in runs]
+
+
 def word_diff(pairs: DataFrame) -> DataFrame:
     """Runs of equal / replace / delete / insert words between ``old`` and
-    ``new`` texts (split on white space). Identical texts are answered in the
-    JVM with one equal run; only changed pairs go to ``difflib``, with its
-    default heuristic that treats very frequent words as junk when matching
-    long texts, so each diff stays near linear in the text length."""
+    ``new`` texts (split on white space).
+
+    Identical texts are one equal run. In changed ones, word runs that stand
+    once in both texts are joined as anchors; Python compares only the gaps
+    between them, by the same rules for texts of any length.
+    """
+    keys = ["essay_id", "from_revision", "to_revision"]
     same = pairs.where(F.col("old").eqNullSafe(F.col("new")))
     nwords = F.size(F.filter(F.split(F.trim(F.col("old")), r"\s+"), lambda w: F.length(w) > 0))
-    equal = same.select("essay_id", "from_revision", "to_revision", F.lit(1).alias("run"), F.lit("equal").alias("op"),
+    equal = same.select(*keys, F.lit(1).alias("run"), F.lit("equal").alias("op"),
                         F.lit(0).alias("old_start"), nwords.alias("old_end"), F.lit(0).alias("new_start"),
                         nwords.alias("new_end"), F.col("old").alias("old_words"), F.col("new").alias("new_words"))
-    changed = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
+    changed = pairs.where(~F.col("old").eqNullSafe(F.col("new"))).select(*keys, "old", "new")
 
     def run(batches):
         for pdf in batches:
             out = []
             for r in pdf.itertuples(index=False):
                 a, b = (r.old or "").split(), (r.new or "").split()
-                sm = difflib.SequenceMatcher(None, a, b)
-                for i, (tag, i1, i2, j1, j2) in enumerate(sm.get_opcodes(), start=1):
-                    out.append((r.essay_id, r.from_revision, r.to_revision, i, tag, i1, i2, j1, j2,
-                                " ".join(a[i1:i2]), " ".join(b[j1:j2])))
+                places = r.anchors if r.anchors is not None else []
+                for k, (op, i1, i2, j1, j2) in enumerate(diff_between(a, b, places), start=1):
+                    out.append((r.essay_id, r.from_revision, r.to_revision, k, op, i1, i2, j1, j2, " ".join(a[i1:i2]), " ".join(b[j1:j2])))
             yield pd.DataFrame(out, columns=[f.name for f in DIFF_SCHEMA.fields])
 
-    # Diffing is CPU work in Python: spread the changed pairs over every core
-    # rather than the few partitions a small shuffle is coalesced into.
-    spread = changed.select("essay_id", "from_revision", "to_revision", "old", "new").repartition(
-        pairs.sparkSession.sparkContext.defaultParallelism, "essay_id", "from_revision")
-    diffs = spread.mapInPandas(run, DIFF_SCHEMA)
+    diffs = changed.join(anchors(changed, keys), keys, "left").mapInPandas(run, DIFF_SCHEMA)
     return diffs.unionByName(equal.select(*[F.col(f.name).cast(f.dataType) for f in DIFF_SCHEMA.fields]))
 
 

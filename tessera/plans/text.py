@@ -141,7 +141,7 @@ def retrieve_sections(spark: SparkSession, folder: str, k: int = 3) -> DataFrame
     """The three statute sections nearest to each essay's latest revision, with a bulleted context."""
     corpus = embed_sections(spark, folder)
     q = TX.lexical_vectors(latest_revisions(essays(spark, folder)), "essay")
-    return TX.knn_against_reference(q, "essay_id", corpus, "section", "section_name", k=k)
+    return TX.nearest_by_terms(q, "essay_id", corpus, "section", "section_name", k=k)
 
 
 def chunk_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,3 +124,39 @@ def test_citations_exact_then_whole_word_then_phrase(spark):
     assert got["what is theft"]["section"] == "40A" and got["what is theft"]["found"]
     assert not got["see 1"]["found"] and got["see 1"]["section"] is None
     assert not got["sec. 9999"]["found"]
+
+
+def test_diff_by_anchors(spark):
+    """Long texts of few different words, with moved, changed and repeated parts."""
+    rng = random.Random(6)
+    text = lambda n: [rng.choice("abcdefgh") for _ in range(n)]
+    pairs = []
+    for k in range(30):
+        old = text(rng.choice([0, 3, 40, 900]))
+        new = old[:]
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(new) + 1)
+            new[at:at + rng.randrange(9)] = text(rng.randrange(9))
+        if k % 5 == 0:
+            new = new[len(new) // 2:] + new[:len(new) // 2]
+        pairs.append((k, 1, 2, " ".join(old), "\n".join(new)))
+    pairs += [(90, 1, 2, None, "a b"), (91, 1, 2, "a b", None)]
+    runs = TX.word_diff(spark.createDataFrame(pairs, "essay_id long, from_revision int, to_revision int, old string, new string")).toPandas()
+    for k, _, _, old, new in pairs:
+        mine = runs[runs.essay_id == k].sort_values("run")
+        assert " ".join(w for w in mine.old_words if w).split() == (old or "").split()
+        assert " ".join(w for w in mine.new_words if w).split() == (new or "").split()
+        if old != new and len(mine):
+            assert (mine[mine.op == "equal"].old_words == mine[mine.op == "equal"].new_words).all()
+            assert (mine.old_start.tolist()[1:], mine.new_start.tolist()[1:]) == (mine.old_end.tolist()[:-1], mine.new_end.tolist()[:-1])
+            assert not ((mine.op == "equal") & (mine.op.shift() == "equal")).any()
+
+
+def test_nearest_with_few_shared_terms(spark):
+    vectors = "id long, vector array<double>, name string"
+    corpus = spark.createDataFrame([(1, [1.0, 0.0, 0.0], "x"), (2, [0.0, 1.0, 0.0], "y"), (3, [0.0, 0.6, 0.8], None), (4, [0.0, 0.0, 0.0], "z")], vectors)
+    queries = spark.createDataFrame([(10, [1.0, 0.0, 0.0], ""), (11, [0.0, 0.0, 0.0], ""), (12, [0.0, 0.8, 0.6], "")], vectors).withColumnRenamed("id", "q")
+    got = {r.q: (r.neighbours, [round(d, 6) for d in r.distances]) for r in TX.nearest_by_terms(queries, "q", corpus, "id", "name").collect()}
+    root = round(2 ** 0.5, 6)
+    assert got == {10: (["1", "4", "2"], [0.0, 1.0, root]), 11: (["4", "1", "2"], [0.0, 1.0, 1.0]), 12: (["3", "2", "4"], [round(0.08 ** 0.5, 6), round(0.4 ** 0.5, 6), 1.0])}
+    assert all(r.neighbours == [] for r in TX.nearest_by_terms(queries, "q", corpus.limit(0), "id", "name").collect())
