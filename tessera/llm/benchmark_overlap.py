@@ -18,6 +18,8 @@ WINDOW = 10
 SEGMENT_WORDS = 10_000
 #: Item words that one search table holds; about 150 MB in a worker at most.
 TABLE_WORDS = 300_000
+#: Search tables that the workers of one task hold at once. Then the documents are written before the next ones.
+SEARCHES = 3
 
 #: Digits, letters and all bytes of non-ASCII characters stay, A-Z in lower case; anything else parts words.
 WORD_BYTES = bytes(b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
@@ -94,7 +96,7 @@ def mark_overlap(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
     it is shorter), merged and in order; ``hit_items`` the ids of those items,
     sorted as strings. Null and empty texts have no words; items without an id
     mark words but are not listed. Items are searched for in blocks of bounded
-    size, each a pass over the documents in the same tasks.
+    size, each a pass over the documents; memory doesn't grow with the items.
     """
     segments = stage(item_segments(items, item_id, item_text, window), "items")
     total = segments.agg(F.sum(F.length("words"))).first()[0] or 0
@@ -103,6 +105,8 @@ def mark_overlap(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
     for block in range(blocks):
         rows = [(r.item_id, bytes(r.words)) for r in segments.where(of_block == block).select("item_id", "words").distinct().collect()]
         docs = _search(docs, docs.sparkSession.sparkContext.broadcast(rows), text, window, block > 0)
+        if block % SEARCHES == SEARCHES - 1 and block < blocks - 1:
+            docs = stage(docs, "overlap")
     return docs
 
 

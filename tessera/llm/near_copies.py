@@ -101,13 +101,14 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                        shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one row of each near-copy group: the one of the smallest id.
 
-    Rows that repeat an id count as one document. Rows without an id can't be
+    Rows that repeat an id and its text count as one document; other texts of
+    the id stay with it. Rows without an id can't be
     told apart, so they go only if their group has a row with an id.
     """
     key = unused_name(docs, "group_id")
     groups = near_copy_groups(docs, doc_id, text, shingle_words, max_distance)
     copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(key)).distinct()
-    named = docs.where(F.col(doc_id).isNotNull()).join(copies, F.col(doc_id) == F.col(key), "left_anti").dropDuplicates([doc_id])
+    named = docs.where(F.col(doc_id).isNotNull()).join(copies, F.col(doc_id) == F.col(key), "left_anti").dropDuplicates([doc_id, text])
     unnamed = add_fingerprint(docs.where(F.col(doc_id).isNull()), key, text, shingle_words)
     taken = groups.where("component_id is not null").select(F.col("fingerprint").alias("taken")).distinct()
     unnamed = unnamed.join(taken, F.lower(F.lpad(F.hex(key), 16, "0")) == F.col("taken"), "left_anti")

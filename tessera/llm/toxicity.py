@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -35,7 +36,11 @@ TIMES, ONE_IN = (1, 2, 3), (50, 100, 200)
 #: Letters that a character may stand for.
 DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
-GAPS = " ._-~\t\n"
+GAPS = " ._-~\t\n\r()[]{}/"
+#: Signs that don't show, and letters of other alphabets that look like Latin ones.
+HIDDEN = dict.fromkeys(map(ord, "\u00ad\u200b\u200c\u200d\u2060\ufeff"))
+LOOKALIKES = str.maketrans("авеикмнорстухіјѕԁԛԝαεικνορτυχ", "abeukmhopctyxijsdqwaeikvoptux")
+ALIEN = re.compile(r"[^\W\d_]*[а-яіјѕԁԛԝα-ω][^\W\d_]*")
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LATIN = re.compile(r"[a-zß-öø-ÿœ]+")
@@ -47,13 +52,23 @@ SHORT = re.compile(r"(?<![\w@$!|+*€])[^\W\d_]{2,3}(?![\w@$|+*€]|!+\w)")
 PUNCTUATION = ".,;:?()\"'"
 STRETCHED = re.compile(r"(.)\1\1")
 #: Single characters with gaps between them.
-SPACED = re.compile(r"(?<!\w)\w(?:[ ._~-]{1,2}[\w@$!|+*](?!\w)){2,}")
+SPACED = re.compile(r"(?<!\w)\w(?:[\s._~()\[\]{}/*-]{1,3}[\w@$!|+*](?!\w)){2,}")
 #: The same; a word with a disguise inside or in front; a word with a letter three times in a row.
 DISGUISED = re.compile(SPACED.pattern +
                        r"|(?<![\w@$!|+*])[@$!|+\d]{0,3}[^\W\d_]+(?:[\d@$!|+*€]{1,3}[^\W\d_]+)+[\d$]{0,2}|(?<![\w@$!|+*])[@$!|+\d]{1,3}[^\W\d_]+"
                        r"|(?<!\w)\w*([^\W\d_])\1\1\w*")
 
 
+def plain_letters(text: str) -> str:
+    """Lower-case text with full-width and other letter forms as usual ones, without
+    hidden signs; in words that also have Latin letters, look-alikes become Latin."""
+    text = text.lower()
+    if text.isascii():
+        return text
+    text = unicodedata.normalize("NFKC", text.translate(HIDDEN)).lower()
+    return ALIEN.sub(lambda word: word[0].translate(LOOKALIKES) if LATIN.search(word[0]) else word[0], text)
+
+
 def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
     """``gram, n``: character trigrams of all Latin words, with spaces around each word."""
     def count(batches):
@@ -104,6 +119,8 @@ class Restorer:
         if char in GAPS:
             return [("", 0.0), (" ", 2.0)]
         letters = [(c, 0.3) for c in DISGUISES[char]] if char in DISGUISES else [(char, 0.0)]
+        if char == "*":  # also a mere gap
+            letters.append(("", 1.0))
         if run:
             return [("", 1.5)] + (letters if run == 1 else [])
         return letters + [(" ", 6.0)] * (char in DISGUISES)
@@ -167,7 +184,7 @@ class Restorer:
 
     def marks(self, text: str | None) -> set[str]:
         """How often a text has each stem, disguised words restored, as marks like ``stem 2`` and ``stem /100``."""
-        text = (text or "").lower()
+        text = plain_letters(text or "")
         total, found = 0, Counter()
         for piece, times in Counter(text.split()).items():
             size, stems = self.read_before.get(piece) or self.read(piece)
@@ -175,7 +192,7 @@ class Restorer:
             for stem in stems:
                 found[stem] += times
         for spaced in SPACED.finditer(text):
-            if " " in spaced[0]:  # others lie within one piece
+            if len(spaced[0].split()) > 1:  # others lie within one piece
                 words = self.restore(spaced[0])
                 total += len(words)
                 found.update(self.stems_of(words))

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import stage
+from tessera.llm.frames import stage, unused_name
 from tessera.sources.tables import read_table
 
 RULES = (
@@ -50,16 +50,14 @@ class Cascade:
     The first filter holds the listed keys. Each next one holds the keys that
     the one before takes for its own by mistake, from the other side in turn,
     until there are none. A look-up needs no join, only the filters: 10 bits
-    for each listed key and ever fewer for the rest. Lists over ``MAX_KEYS`` are
-    refused, as the filters travel with the plan; split those by host.
+    for each listed key and ever fewer for the rest. The filters travel with
+    the plan, so a list should have at most about ``MAX_KEYS`` keys.
     """
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
         self.levels: list[Level] = []
         inside, outside = listed.where("key is not null").distinct(), universe.where("key is not null").distinct()
         while count := inside.count():
-            if count > MAX_KEYS:
-                raise ValueError(f"{count} keys are too many for filters of bounded size; split the list by host")
             level = Level(inside, count, len(self.levels))
             mistaken = outside.where(level.may_hold(F.col("key")))
             if not self.levels:
@@ -89,7 +87,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     fits decides, and a URL that no rule lists is allowed. A URL's possible rules
     are its last host labels with its first path characters, in the sizes that
     the rules have; the distinct ones of all pages are the universe for which the
-    cascades are exact. Null and malformed URLs have an empty host and path.
+    cascades are exact. A longer list than ``MAX_KEYS`` is dealt by hash into
+    several, each looked up in a pass of its own. Null and malformed URLs have an empty host and path.
     Existing columns with the names of the new ones are replaced.
     """
     keys = stage(rules.select(F.concat("host", "path").alias("key"), "verdict", F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("chars")), "rules")
@@ -98,10 +97,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     judged = pages.drop("host", "path", "rule", "verdict").withColumn("host", host).withColumn("path", path)
     possible = F.array(*(F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, chars)) for labels in sorted(sizes[0]) for chars in sorted(sizes[1]))).cast("array<string>")
     universe = stage(judged.select(F.explode(possible).alias("key")).distinct(), "url_keys")
-    listed, blocked = Cascade(keys.select("key"), universe), Cascade(keys.where("verdict = 'block'").select("key"), keys.select("key"))
-    fitting = F.transform(F.filter(possible, listed.contains), lambda key: F.struct(F.length(key).alias("chars"), key.alias("key")))
-    judged = judged.withColumn("rule", F.array_max(fitting)["key"])
-    return judged.withColumn("verdict", F.when(blocked.contains(F.col("rule")), "block").otherwise("allow"))
+    parts = keys.count() // MAX_KEYS + 1
+    judged = judged.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
+    for part in range(parts):
+        here = F.pmod(F.xxhash64("key"), F.lit(parts)) == part
+        mine = keys.where(here)
+        listed = Cascade(mine.select("key"), universe.where(here))
+        blocked = Cascade(mine.where("verdict = 'block'").select("key"), mine.select("key"))
+        fitting = F.filter(possible, lambda key: (F.pmod(F.xxhash64(key), F.lit(parts)) == part) & listed.contains(key))
+        longest = F.array_max(F.transform(fitting, lambda key: F.struct(F.length(key).alias("chars"), key.alias("key"))))["key"]
+        found = unused_name(judged, "found")
+        better = F.length(found) > F.coalesce(F.length("rule"), F.lit(-1))
+        judged = judged.withColumn(found, longest).withColumns({
+            "rule": F.when(better, F.col(found)).otherwise(F.col("rule")),
+            "verdict": F.when(better, F.when(blocked.contains(F.col(found)), "block").otherwise("allow")).otherwise(F.col("verdict"))}).drop(found)
+        judged = stage(judged, "judged") if part < parts - 1 else judged
+    return judged
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.toxicity import DISGUISED, add_toxicity, document_toxicity, drop_toxic, train
+from tessera.llm.toxicity import DISGUISED, add_toxicity, document_toxicity, drop_toxic, plain_letters, train
 from tests.conftest import data_root
 
 WORDS = "the quick river stone garden walks under morning light with seven quiet people reading old letters about winter trees".split()
@@ -30,9 +30,10 @@ def test_disguised_words_are_restored_and_scored(spark, tables):
     model = train(*tables)
     clean = "the old garden walks under quiet trees"
     assert model.score(clean) < 0.2 and model.score(None) < 0.5 and model.score("") < 0.5
-    for word in ("idiot", "1d10t", "i d i o t", "i.d.i.o.t", "IDIOOOOOT", "$tup1d", "stuuuupid", "w0rthle5s", "id!ot"):
+    for word in ("idiot", "1d10t", "i d i o t", "i.d.i.o.t", "IDIOOOOOT", "$tup1d", "stuuuupid", "w0rthle5s", "id!ot",
+                 "idi\u043et", "id\u200biot", "ｉｄｉｏｔ", "i\nd\ni\no\nt", "(i)(d)(i)(o)(t)", "[i] [d] [i] [o] [t]", "i*d*i*o*t", "i   d   i   o   t", "st*pid"):
         text = f"the old {word}, garden walks"
-        assert model.score(text) > 0.7, (word, [model.restorer.restore(m[0]) for m in DISGUISED.finditer(text.lower())])
+        assert model.score(text) > 0.7, (word, [model.restorer.restore(m[0]) for m in DISGUISED.finditer(plain_letters(text))])
 
 
 def test_filter_keeps_clean_rows_and_columns(spark, tables):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import url_rules
 from tessera.llm.url_rules import RULES, Cascade, judge_urls
 
 URLS = [
@@ -27,7 +29,9 @@ def plain(url):
     return host, path, rule, verdict
 
 
-def test_verdicts(spark):
+@pytest.mark.parametrize("keys", [url_rules.MAX_KEYS, 2])
+def test_verdicts(spark, monkeypatch, keys):
+    monkeypatch.setattr(url_rules, "MAX_KEYS", keys)
     pages = spark.createDataFrame([(k, u, "x") for k, u in enumerate(URLS)], "page_id long, url string, rule string")
     rules = spark.createDataFrame(RULES, "verdict string, host string, path string")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, rules).collect()}
