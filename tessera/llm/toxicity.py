@@ -38,9 +38,9 @@ DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
 GAPS = " ._-~\t\n\r()[]{}/"
 #: Signs that don't show, and letters of other alphabets that look like Latin ones.
-HIDDEN = dict.fromkeys(map(ord, "\u00ad\u200b\u200c\u200d\u2060\ufeff"))
+HIDDEN = re.compile("[\u00ad\u200b\u200c\u200d\u2060\ufeff]+")
 LOOKALIKES = str.maketrans("авеикмнорстухіјѕԁԛԝαεικνορτυχ", "abeukmhopctyxijsdqwaeikvoptux")
-ALIEN = re.compile(r"[^\W\d_]*[а-яіјѕԁԛԝα-ω][^\W\d_]*")
+ALIEN = re.compile("[а-яіјѕԁԛԝα-ω]")
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LATIN = re.compile(r"[a-zß-öø-ÿœ]+")
@@ -65,8 +65,12 @@ def plain_letters(text: str) -> str:
     text = text.lower()
     if text.isascii():
         return text
-    text = unicodedata.normalize("NFKC", text.translate(HIDDEN)).lower()
-    return ALIEN.sub(lambda word: word[0].translate(LOOKALIKES) if LATIN.search(word[0]) else word[0], text)
+    text = HIDDEN.sub("", text)
+    if not unicodedata.is_normalized("NFKC", text):
+        text = unicodedata.normalize("NFKC", text).lower()
+    if not ALIEN.search(text):
+        return text
+    return LETTERS.sub(lambda word: word[0].translate(LOOKALIKES) if LATIN.search(word[0]) else word[0], text)
 
 
 def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
