@@ -369,3 +369,19 @@ def column_profile(df: DataFrame, types: dict[str, str] | None = None, top_k: in
               "mean double, median double, min double, max double, std double, skew double, outliers long, "
               "top_values array<string>")
     return spark.createDataFrame(recs, schema)
+
+
+def type_changes(before: DataFrame, after: DataFrame, columns: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+    """Logical type, nulls and distinct values of ``columns`` in two versions of a table.
+
+    A column stored as a date is DateTime whatever its values, unless all are null.
+    """
+    def side(df: DataFrame, name: str, order: Sequence[str] | None) -> DataFrame:
+        dates = [c for c in columns if isinstance(df.schema[c].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))]
+        kind = F.when(F.col("column_name").isin(dates) & (F.col("n_non_null") > 0), "DateTime").otherwise(F.col("logical_type"))
+        return infer_column_types(df, order, columns).select("column_name", kind.alias(f"type_{name}"),
+                                                             (F.lit(df.count()) - F.col("n_non_null")).alias(f"nulls_{name}"), F.col("n_distinct").alias(f"distinct_{name}"))
+
+    both = side(before, "before", order_by).join(side(after, "after", None), "column_name")
+    return both.select("column_name", "type_before", "type_after", (F.col("type_before") != F.col("type_after")).alias("changed"), "nulls_before", "nulls_after",
+                       (F.col("nulls_before") - F.col("nulls_after")).alias("null_reduction"), "distinct_before", "distinct_after")

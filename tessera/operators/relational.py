@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 
 def rank_by_composite(df: DataFrame, keys: Sequence[str], scores: Sequence[str], order_key: str, k: int = 5,
                       out: str = "overall") -> DataFrame:
-    """Adds ``out`` (the mean of ``scores``, nulls ignored) and ``rank``, and keeps
-    the ``k`` best rows per ``keys``; ties go to the smaller ``order_key``.
+    """Adds ``out`` (the mean of ``scores``) and ``rank``, and keeps the ``k`` best
+    rows per ``keys``; ties go to the smaller ``order_key``. Rows with a null score
+    or key can't be compared and are left out.
 
     ``row_number() <= k`` is planned as a group limit before the shuffle, so a
     busy owner ships at most ``k`` rows per task.
     """
-    vals = F.array(*[F.col(c).cast("double") for c in scores])
-    present = F.filter(vals, lambda v: v.isNotNull())
-    mean = F.when(F.size(present) > 0,
-                  F.aggregate(present, F.lit(0.0), lambda a, v: a + v) / F.size(present))
-    scored = df.withColumn(out, mean)
-    w = Window.partitionBy(*keys).orderBy(F.col(out).desc_nulls_last(), F.col(order_key).asc())
+    mean = sum((F.col(c).cast("double") for c in scores), F.lit(0.0)) / len(scores)
+    scored = df.dropna(subset=[*keys, *scores]).withColumn(out, mean)
+    w = Window.partitionBy(*keys).orderBy(F.col(out).desc(), F.col(order_key).asc())
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 

@@ -232,3 +232,18 @@ def outage_episodes(readings: DataFrame, on_watts: float = 5.0) -> DataFrame:
         F.max("restored_ts").alias("restored_ts"), F.sum("n_readings").alias("n_readings"))
     columns = ["node_id", "start_ts", "last_dark_ts", "restored_ts", "n_readings"]
     return of_day.where(~open_ended).select(columns).union(joined.select(columns)).where(F.col("n_readings") > 0)
+
+
+def gated_recall(judged: DataFrame) -> DataFrame:
+    """Recall, precision and F1 per true label of ``judged (truth, fault_type,
+    flagged)``, and the recall if only flagged devices are judged. Division by zero gives 0."""
+    ratio = lambda a, b: F.coalesce(F.try_divide(F.col(a).cast("double"), F.col(b)), F.lit(0.0))
+    hit = F.col("truth") == F.col("fault_type")
+    labels = judged.groupBy(F.col("truth").alias("label")).agg(
+        F.count(F.lit(1)).alias("support"), F.count_if(hit).alias("hits"), F.count_if(hit & F.col("flagged")).alias("gated_hits"))
+    predicted = judged.groupBy(F.col("fault_type").alias("label")).agg(F.count(F.lit(1)).alias("predicted"))
+    both = labels.join(predicted, "label", "left").withColumns(
+        {"recall": ratio("hits", "support"), "precision": ratio("hits", "predicted"), "gated_recall": ratio("gated_hits", "support")})
+    f1 = F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")), F.lit(0.0))
+    return both.select("label", "support", "hits", "recall", "precision", f1.alias("f1"), "gated_hits", "gated_recall",
+                       (F.col("recall") - F.col("gated_recall")).alias("recall_lost"))

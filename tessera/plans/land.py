@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import mask_identifier
+from tessera.functions.scalars import mask_identifier, trim_ws
 from tessera.operators import records as R
 from tessera.session import output_dir
 from tessera.sources.tables import read_table
@@ -115,3 +115,29 @@ WHERE village IS NOT NULL AND taluk IS NOT NULL GROUP BY taluk
 def render_notices(spark: SparkSession, folder: str, lang: str = "kn") -> DataFrame:
     """A receipt notice per application in Kannada where a template exists, else English."""
     return R.render_notices(requests(spark, folder), lang)
+
+
+PARCEL = ["district", "taluk", "village", "survey_no"]
+
+
+def contested_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcels that different people claim in several applications. Case and outer
+    white space play no part; applications that don't name a parcel are left out."""
+    folded = lambda c: F.nullif(F.lower(trim_ws(c)), F.lit(""))
+    claims = requests(spark, folder).select("app_id", "submitted_at", folded("applicant_name").alias("applicant"), *[folded(c).alias(c) for c in PARCEL])
+    parcels = claims.dropna(subset=PARCEL).groupBy(*PARCEL).agg(
+        F.count(F.lit(1)).alias("n_applications"), F.size(F.collect_set("applicant")).cast("long").alias("n_applicants"),
+        F.array_sort(F.collect_list("app_id")).alias("app_ids"), F.min("submitted_at").alias("first_submitted"), F.max("submitted_at").alias("last_submitted"))
+    return parcels.where("n_applicants > 1")
+
+
+def _folded(c: str) -> str:
+    return f"nullif(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '')"
+
+
+CONTESTED_PARCELS_SQL = f"""
+WITH c AS (SELECT app_id, submitted_at, {_folded('applicant_name')} AS applicant, {', '.join(f'{_folded(c)} AS {c}' for c in PARCEL)} FROM mutation_requests)
+SELECT {', '.join(PARCEL)}, count(*) AS n_applications, count(DISTINCT applicant) AS n_applicants, list(app_id ORDER BY app_id) AS app_ids,
+  min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted
+FROM c WHERE {' AND '.join(f'{c} IS NOT NULL' for c in PARCEL)} GROUP BY ALL HAVING count(DISTINCT applicant) > 1
+"""

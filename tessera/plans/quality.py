@@ -18,6 +18,7 @@ from tessera.operators import fuzzy
 from tessera.operators import profile as P
 from tessera.operators import quality as Q
 from tessera.operators import rule_cleaning
+from tessera.plans.prices import clean_price_feed
 from tessera.session import fresh_dir
 from tessera.sources.tables import FILE_COL, ROW_COL, read_in_file_order, read_table
 
@@ -473,3 +474,11 @@ def auto_clean_steps(spark: SparkSession, folder: str) -> DataFrame:
     """The steps that clean the raw temperature table by rules, in order."""
     _, steps = rule_cleaning.clean_by_rules(read_table(spark, folder, "surface_temps"))
     return rule_cleaning.step_rows(spark, steps)
+
+
+def column_type_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What cleaning made of each column of the price feed: its logical type, nulls and distinct values, before and after."""
+    before = _prices_trimmed(spark, folder, keep_order=True)
+    after = clean_price_feed(spark, folder)
+    shared = [c for c in PRICE_COLUMNS if c in after.columns]
+    return P.type_changes(before, after, shared, order_by=[FILE_COL, ROW_COL])

@@ -232,3 +232,12 @@ runs AS (SELECT *, CASE WHEN lead(lit) OVER w THEN lead(timestamp) OVER w END AS
 SELECT node_id, min(timestamp) AS start_ts, max(timestamp) AS last_dark_ts, max(next_lit) AS restored_ts, count(*) AS n_readings
 FROM runs WHERE NOT lit GROUP BY node_id, run
 """
+
+
+def device_fault_evaluation_all(spark: SparkSession, folder: str) -> DataFrame:
+    """How well faults are told on all labelled devices, and the recall that is lost
+    because the fault job classifies only anomalous ones."""
+    truth = TL.first_labels(readings(spark, folder)).where("truth IS NOT NULL")
+    judged = (truth.join(classify_device_faults(spark, folder).select("node_id", "fault_type"), "node_id")
+              .join(device_anomaly_scores(spark, folder).select("node_id", "is_anomaly"), "node_id", "left"))
+    return TL.gated_recall(judged.select("truth", "fault_type", F.coalesce("is_anomaly", F.lit(False)).alias("flagged")))

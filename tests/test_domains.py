@@ -14,6 +14,7 @@ CASES = [
     (FN.household_metrics, FN.HOUSEHOLD_METRICS_SQL),
     (FN.validate_household_profiles, FN.VALIDATE_HOUSEHOLD_PROFILES_SQL),
     (LD.validate_mutation_requests, LD.VALIDATE_MUTATION_REQUESTS_SQL),
+    (LD.contested_parcels, LD.CONTESTED_PARCELS_SQL),
     (LD.mask_identifiers, LD.MASK_IDENTIFIERS_SQL),
     (LD.facet_filter, LD.FACET_FILTER_SQL),
     (LD.location_domains, LD.LOCATION_DOMAINS_SQL),
@@ -80,3 +81,18 @@ def test_intake_rerun_is_stable(spark, sf001):
 def test_notices_fall_back(spark, sf001):
     n = LD.render_notices(spark, sf001).collect()
     assert all(r["notice"] and "{" not in r["notice"] for r in n)
+
+
+def test_household_report_agrees_with_its_parts(spark, sf001):
+    report = {r.user_id: r for r in FN.household_report_rows(spark, sf001).collect()}
+    scores = {r.user_id: r for r in FN.wellness_score(spark, sf001).collect()}
+    metrics = {r.user_id: r for r in FN.household_metrics(spark, sf001).collect()}
+    weakest = {}
+    for r in FN.weakest_components(spark, sf001).orderBy("user_id", "rank").collect():
+        weakest.setdefault(r.user_id, []).append(r.component)
+    assert set(report) == set(scores) and len(report) > 50
+    for i, r in report.items():
+        assert (r.total, r.grade, r.weakest) == (scores[i].total, scores[i].grade, weakest[i])
+        assert (r.income, r.expenses, r.emi, r.surplus, r.total_debt) == tuple(metrics[i][c] for c in ("income", "expenses", "emi", "surplus", "total_debt"))
+        assert len(r.gaps) == 8 and abs(sum(g.actual for g in r.gaps) - r.expenses) < 1e-6
+        assert all(abs(g.actual - g.expected - g.gap) < 1e-6 for g in r.gaps)

@@ -74,3 +74,10 @@ def test_recipe_logs_failed_step(spark, sf001):
     bad = [r for r in log if r["action"] == "median_imputation" and "no_such_column" in r["args_json"]][0]
     assert not bad["success"] and bad["rows_before"] == bad["rows_after"]
     assert all(r["success"] for r in log if r is not bad)
+
+
+def test_type_changes(spark, sf001):
+    got = {r.column_name: r for r in Q.column_type_changes(spark, sf001).collect()}
+    assert "variety" not in got and (got["date"].type_after, got["modal_price"].type_after) == ("DateTime", "Numeric")
+    counts = duck("SELECT count(DISTINCT trim(state)) AS states, count(*) AS n FROM commodity_prices", sf001).iloc[0]
+    assert got["state"].distinct_before <= counts.states and all(r.null_reduction == r.nulls_before - r.nulls_after for r in got.values())

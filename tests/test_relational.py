@@ -6,20 +6,20 @@ import json
 import os
 import tempfile
 
-from tessera.operators.relational import lookup_with_default, ordered_preview, rank_by_composite
 from pyspark.sql import Row
 
+from tessera.operators.relational import lookup_with_default, ordered_preview, rank_by_composite
 from tessera.sources.files import explode_keyed_map, load_json_records, read_json_records, read_text_corpus
 
 
 def test_rank_by_composite_top_k_per_owner(spark):
     df = spark.createDataFrame([
         ("u1", 1, 9.0, 8.0, 7.0), ("u1", 2, 5.0, 5.0, 5.0), ("u1", 3, 9.0, None, 7.0),
-        ("u2", 4, 1.0, 1.0, 1.0), ("u2", 5, None, None, None),
+        ("u2", 4, 1.0, 1.0, 1.0), ("u2", 5, None, None, None), (None, 6, 1.0, 1.0, 1.0), ("u1", 7, 8.0, 8.0, 8.0), ("u1", 8, 9.0, 9.0, 5.0),
     ], "owner string, idea long, a double, b double, c double")
     got = [(r["owner"], r["idea"], r["rank"], r["overall"]) for r in
            rank_by_composite(df, ["owner"], ["a", "b", "c"], "idea", k=2).orderBy("owner", "rank").collect()]
-    assert got == [("u1", 1, 1, 8.0), ("u1", 3, 2, 8.0), ("u2", 4, 1, 1.0), ("u2", 5, 2, None)]
+    assert got == [("u1", 1, 1, 8.0), ("u1", 7, 2, 8.0), ("u2", 4, 1, 1.0)]
 
 
 def test_ordered_preview(spark):

@@ -110,3 +110,14 @@ def test_dropped_readings_are_counted(spark, sf001):
     kept = TP.clean_power_readings(spark, sf001).count()
     dropped = spark.read.parquet(output_dir(spark, sf001, "dropped_readings")).agg({"rows": "sum"}).first()[0]
     assert kept + dropped == TP.readings(spark, sf001).count()
+
+
+def test_fault_evaluation_of_all_devices(spark, sf01):
+    got = {r.label: r for r in TP.device_fault_evaluation_all(spark, sf01).collect()}
+    counts = TP.fault_label_confusion(spark, sf01).toPandas()
+    labelled = duck("SELECT count(DISTINCT node_id) AS n FROM light_readings WHERE fault_label IS NOT NULL", sf01).n[0]
+    assert sum(r.support for r in got.values()) == labelled
+    for label, r in got.items():
+        hits = counts[(counts.truth == label) & (counts.predicted == label)]["count"].sum()
+        assert r.gated_hits <= r.hits and (label == "unknown" or r.hits == hits) and abs(r.recall - r.hits / r.support) < 1e-12
+        assert abs(r.recall_lost - (r.hits - r.gated_hits) / r.support) < 1e-12
