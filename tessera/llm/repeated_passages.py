@@ -170,16 +170,17 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             pick = marked[place] == here
             # The number of strings goes last, so that phrases that differ only in NULs at the end stay apart.
             content = np.array([texts[t][s:s + n + LENGTH - 1].ljust(STRINGS + LENGTH - 1, b"\0") + bytes([n]) for t, s, n in zip(k[pick].tolist(), start[pick].tolist(), strings[pick].tolist())], f"V{STRINGS + LENGTH}")
-            found.append((ids[k][pick], (base[k] + start)[pick], strings[pick], (trigger[pick] % np.uint64(buckets)).astype(np.int64), content))
+            found.append((ids[k][pick], (base[k] + start)[pick], (trigger[pick] % np.uint64(buckets)).astype(np.int64), content))
         if not found:
-            return rows_by(np.zeros(0, np.int64), doc=np.zeros(0, np.int64), at=np.zeros(0, np.int64), strings=np.zeros(0, np.uint8), content=np.zeros(0, "V1"))
-        doc, at, strings, bucket, content = (np.concatenate(x) for x in zip(*found))
-        return rows_by(bucket, doc=doc, at=at.astype(np.int32), strings=strings.astype(np.uint8), content=content)
+            return rows_by(np.zeros(0, np.int64), doc=np.zeros(0, np.int64), at=np.zeros(0, np.int64), content=np.zeros(0, "V1"))
+        doc, at, bucket, content = (np.concatenate(x) for x in zip(*found))
+        return rows_by(bucket, doc=doc, at=at.astype(np.int32), content=content)
 
     def suffix_order(table: pa.Table) -> pa.Table:
-        doc, at, strings = unpacked(table, "doc", "i8"), unpacked(table, "at", "i4"), unpacked(table, "strings", "u1")
+        doc, at = unpacked(table, "doc", "i8"), unpacked(table, "at", "i4")
         width = STRINGS + LENGTH
         content = unpacked(table, "content", f"S{width}")
+        strings = content.view(np.uint8).reshape(-1, width)[:, -1]
         # Equal phrases are one entry of the dictionary, owned by the first document that has it.
         entries, entry = np.unique(content, return_inverse=True)
         owner, size = np.full(len(entries), np.iinfo(np.int64).max), np.zeros(len(entries), np.int64)
@@ -226,7 +227,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     entries = "part long, doc binary, at binary"
     found = rows.applyInArrow(triggers, f"{entries}, trigger binary").groupBy("part").applyInArrow(shared, entries)
-    found = rows.cogroup(found.groupBy("part")).applyInArrow(dictionary, f"{entries}, strings binary, content binary")
+    found = rows.cogroup(found.groupBy("part")).applyInArrow(dictionary, f"{entries}, content binary")
     found = found.groupBy("part").applyInArrow(suffix_order, f"{entries}, bits binary")
     return rows.cogroup(found.groupBy("part")).applyInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept_sha256 string")
 
