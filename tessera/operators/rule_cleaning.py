@@ -19,6 +19,7 @@ from tessera.session import cut_lineage
 
 #: Fences in interquartile ranges, beyond which values are clamped.
 FENCES = 3.0
+SENT_BYTES, SALTS = 32 << 20, 64
 
 
 @dataclass
@@ -48,9 +49,19 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
 
 
 def with_usual_spelling(df: DataFrame, column: str) -> DataFrame:
-    """Every label in its most frequent spelling. The spellings are joined as a table, so there may be any number."""
+    """Every label in its most frequent spelling.
+
+    Up to ``SENT_BYTES`` of spellings are sent to all tasks. More are joined in
+    ``SALTS`` copies, so that the rows of a very frequent label, or of none, are
+    spread over as many tasks.
+    """
     usual = spelling_variants(df, column).select("raw", "usual")
-    joined = df.join(usual, F.col(q(column)) == F.col("raw"), "left")
+    if (usual.agg(F.sum(F.octet_length("raw") + F.octet_length("usual"))).first()[0] or 0) <= SENT_BYTES:
+        joined = df.join(F.broadcast(usual), F.col(q(column)) == F.col("raw"), "left")
+    else:
+        dealt = df.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)))
+        copies = usual.select("raw", "usual", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_copy"))
+        joined = dealt.join(copies, (F.col(q(column)) == F.col("raw")) & (F.col("_salt") == F.col("_copy")), "left")
     return joined.select(*[F.coalesce("usual", q(c)).alias(c) if c == column else F.col(q(c)) for c in df.columns])
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pandas as pd
+import pytest
 
+from tessera.operators import rule_cleaning
 from tessera.operators.rule_cleaning import clean_by_rules
 from tessera.plans import quality as Q
 from tests.oracle import duck
@@ -60,7 +62,9 @@ def test_temperature_table(spark, sf001):
     assert got == plain_steps(duck("SELECT * FROM surface_temps", sf001)) and len(got) > 4
 
 
-def test_all_rules_and_lost_rows(spark):
+@pytest.mark.parametrize("sent", [rule_cleaning.SENT_BYTES, 0])
+def test_all_rules_and_lost_rows(spark, monkeypatch, sent):
+    monkeypatch.setattr(rule_cleaning, "SENT_BYTES", sent)
     rows = [(f"k{i}", [" Red", "red", "red", "BLUE", None][i % 5], None if i % 4 else "note", float(i % 7) if i % 9 else None, None) for i in range(80)]
     rows += [("k1", "red", None, 1e6, None)] * 3
     schema = "id string, colour string, note string, size double, empty string"
