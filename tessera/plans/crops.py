@@ -87,3 +87,30 @@ SELECT lot_id, 'free_storage' FROM produce_lots WHERE quantity_kg >= 500
 UNION ALL
 SELECT lot_id, 'direct_benefit' FROM produce_lots
 """
+
+
+SEVERITIES = ["severe", "high", "medium", "low"]
+
+
+def lot_pest_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The pests that threaten each produce lot, by its crop, with their highest
+    listed severity; unknown severities count as Medium. A lot without any has the pest ``none``."""
+    folded = lambda c: F.nullif(F.lower(trim_ws(c)), F.lit(""))
+    listed = read_table(spark, folder, "crop_pests").select(folded("crop").alias("crop_key"), folded("pest").alias("pest"), folded("severity").alias("severity"))
+    place = F.array_position(F.array(*map(F.lit, SEVERITIES)), F.coalesce("severity", F.lit("")))
+    worst = listed.dropna(subset=["crop_key", "pest"]).groupBy("crop_key", "pest").agg(F.min(F.when(place > 0, place).otherwise(3)).cast("int").alias("place"))
+    lots = read_table(spark, folder, "produce_lots").select("lot_id", folded("crop").alias("crop_key"))
+    return lots.join(worst, "crop_key", "left").select(
+        "lot_id", F.coalesce("pest", F.lit("none")).alias("pest"), F.initcap(F.get(F.array(*map(F.lit, SEVERITIES)), F.col("place") - 1)).alias("severity"))
+
+
+def _folded(c: str) -> str:
+    return f"nullif(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '')"
+
+
+LOT_PEST_LOOKUP_SQL = f"""
+WITH p AS (SELECT {_folded('crop')} AS crop, {_folded('pest')} AS pest,
+  min(CASE {_folded('severity')} WHEN 'severe' THEN 1 WHEN 'high' THEN 2 WHEN 'low' THEN 4 ELSE 3 END) AS s FROM crop_pests GROUP BY ALL)
+SELECT lot_id, coalesce(p.pest, 'none') AS pest, ['Severe', 'High', 'Medium', 'Low'][s] AS severity
+FROM produce_lots l LEFT JOIN p ON p.crop = {_folded('l.crop')} AND p.pest IS NOT NULL
+"""

@@ -141,3 +141,19 @@ SELECT {', '.join(PARCEL)}, count(*) AS n_applications, count(DISTINCT applicant
   min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted
 FROM c WHERE {' AND '.join(f'{c} IS NOT NULL' for c in PARCEL)} GROUP BY ALL HAVING count(DISTINCT applicant) > 1
 """
+
+
+DEFAULT_DAYS, DEFAULT_OFFICE = 30, "Tahsildar Office"
+
+
+def mutation_processing_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each application will take, which office decides it and which
+    documents are missing. Of several times for a type the longest counts; types without any get a default."""
+    times = read_table(spark, folder, "processing_times").select(
+        F.lower(trim_ws("mutation_type")).alias("kind"), trim_ws("processing_days").alias("days"), trim_ws("authority").alias("authority"))
+    usable = times.where(F.col("days").rlike("^[0-9]{1,4}$") & (F.col("authority") != "") & (F.col("kind") != ""))
+    longest = usable.groupBy("kind").agg(F.min(F.struct((-F.col("days").cast("int")).alias("least"), F.col("authority"))).alias("t"))
+    asked = requests(spark, folder).select("app_id", F.lower(trim_ws("mutation_type")).alias("kind")).join(longest, "kind", "left")
+    return asked.join(document_checklist(spark, folder).select("app_id", "missing", "complete"), "app_id").select(
+        "app_id", F.coalesce(-F.col("t.least"), F.lit(DEFAULT_DAYS)).alias("processing_days"), F.coalesce("t.authority", F.lit(DEFAULT_OFFICE)).alias("authority"),
+        F.col("t").isNull().alias("is_default"), "missing", "complete")

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +7,7 @@ from tessera.plans import crops as CR
 from tessera.plans import finance as FN
 from tessera.plans import land as LD
 from tessera.plans import trials as TR
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 
 CASES = [
     (FN.categorize_transactions, FN.CATEGORIZE_TRANSACTIONS_SQL),
@@ -18,6 +20,7 @@ CASES = [
     (LD.mask_identifiers, LD.MASK_IDENTIFIERS_SQL),
     (LD.facet_filter, LD.FACET_FILTER_SQL),
     (LD.location_domains, LD.LOCATION_DOMAINS_SQL),
+    (CR.lot_pest_lookup, CR.LOT_PEST_LOOKUP_SQL),
     (CR.capped_crop_loss, CR.CAPPED_CROP_LOSS_SQL),
     (CR.scheme_eligibility, CR.SCHEME_ELIGIBILITY_SQL),
     (TR.trial_eligibility_rollup, TR.TRIAL_ELIGIBILITY_ROLLUP_SQL),
@@ -96,3 +99,18 @@ def test_household_report_agrees_with_its_parts(spark, sf001):
         assert (r.income, r.expenses, r.emi, r.surplus, r.total_debt) == tuple(metrics[i][c] for c in ("income", "expenses", "emi", "surplus", "total_debt"))
         assert len(r.gaps) == 8 and abs(sum(g.actual for g in r.gaps) - r.expenses) < 1e-6
         assert all(abs(g.actual - g.expected - g.gap) < 1e-6 for g in r.gaps)
+
+
+def test_processing_estimates(spark, sf001):
+    got = {r.app_id: r for r in LD.mutation_processing_estimate(spark, sf001).collect()}
+    times = {}
+    for r in duck("SELECT * FROM processing_times", sf001).itertuples():
+        kind, days, office = (str(v).strip() if isinstance(v, str) else "" for v in (r.mutation_type, r.processing_days, r.authority))
+        if kind and office and re.fullmatch("[0-9]{1,4}", days):
+            times.setdefault(kind.lower(), []).append((-int(days), office))
+    asked = duck("SELECT app_id, mutation_type FROM mutation_requests", sf001)
+    assert len(got) == len(asked) and times
+    for app, kind in asked.itertuples(index=False):
+        known = times.get(kind.strip().lower()) if isinstance(kind, str) else None
+        days, office = min(known) if known else (-30, "Tahsildar Office")
+        assert (got[app].processing_days, got[app].authority, got[app].is_default) == (-days, office, not known)
