@@ -25,6 +25,12 @@ def test_matches_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sql, sf01)
 
 
+def test_shared_runs_are_not_broadcast(spark, sf001):
+    """Files of texts are small enough for a broadcast, but not the n-grams made of them."""
+    plan = TP.essay_cross_copies(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_passages_match_brute_force(spark):
     """Runs of few different words, so that passages repeat, touch and overlap."""
     rng = random.Random(1)
