@@ -29,6 +29,8 @@ def test_shared_runs_are_not_broadcast(spark, sf001):
     """Files of texts are small enough for a broadcast, but not the n-grams made of them."""
     plan = TP.essay_cross_copies(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    review = TP.essay_review_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [h1#" in review and "BroadcastHashJoin [h1#" not in review
 
 
 def test_passages_match_brute_force(spark):
