@@ -288,7 +288,8 @@ def word_diff(pairs: DataFrame) -> DataFrame:
 
     Identical texts are one equal run. In changed ones, word runs that stand
     once in both texts are joined as anchors; Python compares only the gaps
-    between them, by the same rules for texts of any length.
+    between them, by the same rules for texts of any length. It is a plain
+    function of one row: an Arrow batch would hold thousands of texts at a time.
     """
     keys = ["essay_id", "from_revision", "to_revision"]
     same = pairs.where(F.col("old").eqNullSafe(F.col("new")))
@@ -298,17 +299,14 @@ def word_diff(pairs: DataFrame) -> DataFrame:
                         nwords.alias("new_end"), F.col("old").alias("old_words"), F.col("new").alias("new_words"))
     changed = pairs.where(~F.col("old").eqNullSafe(F.col("new"))).select(*keys, "old", "new")
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                a, b = (r.old or "").split(), (r.new or "").split()
-                places = r.anchors if r.anchors is not None else []
-                for k, (op, i1, i2, j1, j2) in enumerate(diff_between(a, b, places), start=1):
-                    out.append((r.essay_id, r.from_revision, r.to_revision, k, op, i1, i2, j1, j2, " ".join(a[i1:i2]), " ".join(b[j1:j2])))
-            yield pd.DataFrame(out, columns=[f.name for f in DIFF_SCHEMA.fields])
+    @F.udf(T.ArrayType(T.StructType(DIFF_SCHEMA.fields[len(keys):])), useArrow=False)
+    def compare(old, new, places):
+        a, b = (old or "").split(), (new or "").split()
+        return [(k, op, i1, i2, j1, j2, " ".join(a[i1:i2]), " ".join(b[j1:j2]))
+                for k, (op, i1, i2, j1, j2) in enumerate(diff_between(a, b, places or []), start=1)]
 
-    diffs = changed.join(anchors(changed, keys), keys, "left").mapInPandas(run, DIFF_SCHEMA)
+    diffs = changed.join(anchors(changed, keys), keys, "left").select(
+        *keys, F.explode(compare("old", "new", "anchors")).alias("_r")).select(*keys, "_r.*")
     return diffs.unionByName(equal.select(*[F.col(f.name).cast(f.dataType) for f in DIFF_SCHEMA.fields]))
 
 

@@ -160,6 +160,11 @@ def test_diff_by_anchors(spark):
             assert not ((mine.op == "equal") & (mine.op.shift() == "equal")).any()
 
 
+def test_diff_hands_python_few_texts_at_a_time(spark, sf001):
+    plan = TP.revision_word_diff(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "InPandas" not in plan
+
+
 def test_nearest_with_few_shared_terms(spark):
     vectors = "id long, vector array<double>, name string"
     corpus = spark.createDataFrame([(1, [1.0, 0.0, 0.0], "x"), (2, [0.0, 1.0, 0.0], "y"), (3, [0.0, 0.6, 0.8], None), (4, [0.0, 0.0, 0.0], "z")], vectors)
