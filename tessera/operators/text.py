@@ -182,6 +182,10 @@ def lexical_vectors(df: DataFrame, text: str, num_features: int = 4096, out: str
     return v.withColumn(out, vector_to_array("_unit")).drop("_tok", "_tf", "_unit")
 
 
+#: Pairs of a query and a corpus row whose products one task adds up.
+PAIRS_PER_TASK = 200_000
+
+
 def nearest_by_terms(queries: DataFrame, query_key: str, corpus: DataFrame, corpus_key: str, corpus_label: str,
                      k: int = 3, vector: str = "vector") -> DataFrame:
     """The ``k`` nearest corpus rows (L2, ties to the smaller key) per query row,
@@ -189,21 +193,24 @@ def nearest_by_terms(queries: DataFrame, query_key: str, corpus: DataFrame, corp
 
     Only rows that share a term can be nearer than others of their length, so
     the non-zero parts of both sides are joined by term and their products
-    added up; no side has to fit one task.
+    added up; no side has to fit one task. The more pairs there are, the more
+    tasks share the queries, and only the best ``k`` rows of a query leave one.
     """
     length = F.aggregate(vector, F.lit(0.0), lambda n, x: n + x * x)
     parts = lambda df, *keys: df.select(*keys, F.posexplode(vector).alias("term", "weight")).where("weight > 0")
-    products = parts(queries, query_key).withColumnRenamed("weight", "w").join(
+    tasks = min(queries.count() * corpus.count() // PAIRS_PER_TASK + 1, 10_000)
+    products = parts(queries, query_key).withColumnRenamed("weight", "w").repartition(tasks, query_key).join(
         parts(corpus.withColumn("size", length), corpus_key, "size"), "term")
-    shared = products.groupBy(query_key, corpus_key).agg(F.sum(F.col("w") * F.col("weight")).alias("dot"), F.max("size").alias("size"))
+    nearness = Window.partitionBy(query_key).orderBy(F.round(F.col("size") - 2 * F.col("dot"), 12), corpus_key)
+    nearest = lambda df: df.withColumn("rank", F.row_number().over(nearness)).where(F.col("rank") <= k)
+    shared = nearest(products.groupBy(query_key, corpus_key).agg(F.sum(F.col("w") * F.col("weight")).alias("dot"), F.max("size").alias("size"))).drop("rank")
     # A query that shares terms with fewer than k rows gets the shortest of the others: the first 3k hold enough of them.
     others = [(r[0], r[1]) for r in corpus.select(corpus_key, length.alias("size")).orderBy("size", corpus_key).limit(3 * k).collect()]
     filler = F.array(*[F.struct(F.lit(key).alias(corpus_key), F.lit(0.0).alias("dot"), F.lit(size).alias("size")) for key, size in others])
     if others:
         shared = shared.union(queries.select(query_key, F.explode(filler).alias("o")).select(query_key, "o.*")).groupBy(
             query_key, corpus_key).agg(F.max("dot").alias("dot"), F.max("size").alias("size"))
-    nearness = Window.partitionBy(query_key).orderBy(F.round(F.col("size") - 2 * F.col("dot"), 12), corpus_key)
-    best = shared.withColumn("rank", F.row_number().over(nearness)).where(F.col("rank") <= k).join(
+    best = nearest(shared).join(
         corpus.select(corpus_key, corpus_label), corpus_key)
     found = best.groupBy(query_key).agg(F.array_sort(F.collect_list(F.struct(
         "rank", F.col(corpus_key).cast("string").alias("key"), (F.col("size") - 2 * F.col("dot")).alias("rest"), F.col(corpus_label).alias("label")))).alias("n"))

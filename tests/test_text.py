@@ -165,6 +165,13 @@ def test_diff_hands_python_few_texts_at_a_time(spark, sf001):
     assert "BatchEvalPython" in plan and "InPandas" not in plan
 
 
+def test_more_pairs_are_shared_by_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(TX, "PAIRS_PER_TASK", 500)
+    pairs = TP.latest_revisions(TP.essays(spark, sf001)).count() * TP.embed_sections(spark, sf001).count()
+    plan = TP.retrieve_sections(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert f", {pairs // 500 + 1}), REPARTITION_BY_NUM" in plan
+
+
 def test_nearest_with_few_shared_terms(spark):
     vectors = "id long, vector array<double>, name string"
     corpus = spark.createDataFrame([(1, [1.0, 0.0, 0.0], "x"), (2, [0.0, 1.0, 0.0], "y"), (3, [0.0, 0.6, 0.8], None), (4, [0.0, 0.0, 0.0], "z")], vectors)
