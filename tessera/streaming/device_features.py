@@ -72,19 +72,23 @@ def running_features(readings: DataFrame, on_watts: float = 5.0) -> DataFrame:
 
 def start_feature_stream(spark: SparkSession, source: str, checkpoint: str, output: str,
                          files_per_batch: int | None = None, available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
+                         processing_time: str | None = None, bytes_per_batch: int | None = None) -> StreamingQuery:
     """Start (or resume from ``checkpoint``) the feature stream over the Parquet
     files under ``source``, writing changed devices to ``output``.
 
     With ``available_now`` the query consumes everything present and stops;
-    otherwise it polls every ``processing_time``. ``files_per_batch`` bounds the
-    size of each micro-batch.
+    otherwise it polls every ``processing_time``. Either ``files_per_batch`` or
+    ``bytes_per_batch`` bounds the size of each micro-batch.
+    Every batch saves the state of all partitions, so many small files are
+    better taken by bytes.
     """
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(READING_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     stream = running_features(reader.parquet(source))
     changes = f"{output.rstrip('/')}/changes"
 

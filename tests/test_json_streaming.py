@@ -85,3 +85,12 @@ def test_stream_restart_matches_batch_features(spark):
     assert got["a"]["n_readings"] == 3 and got["b"]["n_readings"] == 2
     assert got["c"]["std_v"] == 0.0 and got["c"]["on_ratio"] == 0.0
     assert SD.current_features(spark, out).where(F.col("node_id") == "a").count() == 1
+
+
+def test_small_files_share_a_batch(spark):
+    base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    readings = spark.range(60).selectExpr("concat('n', id % 7) AS node_id", "timestamp_ntz '2026-03-01 00:00:00' + make_interval(0, 0, 0, 0, 0, int(id)) AS timestamp", "40D AS power_w")
+    readings.repartition(12).write.parquet(f"{base}/source/drop_0")
+    SD.start_feature_stream(spark, f"{base}/source/*", f"{base}/checkpoint", f"{base}/out", bytes_per_batch=1 << 20).awaitTermination()
+    assert len([d for d in os.listdir(f"{base}/out/changes") if d.startswith("batch_id=")]) == 1
+    assert SD.current_features(spark, f"{base}/out").agg(F.sum("n_readings")).first()[0] == 60
