@@ -52,7 +52,8 @@ def source_overlap(docs: DataFrame, doc_keys: Sequence[str], doc_text: str, sour
     a low / moderate / high band, and the number of sources sharing one.
 
     The source side is reduced to one row per n-gram holding its source ids,
-    so the join emits one row per document n-gram, never one per source.
+    so the join emits one row per document n-gram, never one per source. It is
+    a merge join, as in :func:`cross_copies`.
     """
     keys = list(doc_keys)
     base = with_shingles(docs.select(*keys, doc_text), doc_text, n).select(*keys, "grams")
@@ -60,7 +61,7 @@ def source_overlap(docs: DataFrame, doc_keys: Sequence[str], doc_text: str, sour
     doc_grams = base.select(*keys, F.explode("grams").alias("gram"))
     src = (exploded_shingles(sources, [source_key], source_text, n)
            .groupBy("gram").agg(F.collect_set(source_key).alias("srcs")))
-    hits = doc_grams.join(src, "gram")
+    hits = doc_grams.join(src.hint("merge"), "gram")
     per = hits.groupBy(*keys).agg(F.count(F.lit(1)).alias("found"),
                                   F.size(F.array_distinct(F.flatten(F.collect_list("srcs")))).alias("n_sources"))
     out = totals.join(per, keys, "left")
@@ -114,14 +115,15 @@ def copied_passages(docs: DataFrame, doc_keys: Sequence[str], doc_text: str, sou
     words. Equal n-grams of both sides lie on a diagonal (document place minus
     source place). Only those where the run can't be made longer to the left or
     right leave the join, two at most for each passage; in order, the k-th left
-    end of a diagonal belongs to the k-th right end.
+    end of a diagonal belongs to the k-th right end. N-grams meet in a merge
+    join, as in :func:`cross_copies`.
     """
     keys = list(doc_keys)
     d = _placed_shingles(docs, keys, doc_text, n, "doc_word")
     s = _placed_shingles(sources, [source_key], source_text, n, "source_word").withColumnsRenamed(
         {"before": "s_before", "after": "s_after"})
     differ = lambda x, y: F.col(x).isNull() | F.col(y).isNull() | (F.col(x) != F.col(y))
-    ends = (d.join(s, "gram").withColumns({"first": differ("before", "s_before"), "last": differ("after", "s_after")})
+    ends = (d.join(s.hint("merge"), "gram").withColumns({"first": differ("before", "s_before"), "last": differ("after", "s_after")})
             .where(F.col("first") | F.col("last")))
     runs = ends.groupBy(*keys, source_key, (F.col("doc_word") - F.col("source_word")).alias("_diagonal")).agg(
         F.array_sort(F.collect_list(F.when(F.col("first"), F.col("doc_word")))).alias("from"),

@@ -33,6 +33,13 @@ def test_shared_runs_are_not_broadcast(spark, sf001):
     assert "SortMergeJoin [h1#" in review and "BroadcastHashJoin [h1#" not in review
 
 
+@pytest.mark.parametrize("job", [TP.essay_source_overlap, TP.copied_passages, TP.essay_review_job])
+def test_runs_of_sources_are_not_broadcast(spark, sf001, job):
+    """A small file of sources can hold more n-grams than the driver has room for."""
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [gram#" in plan and "BroadcastHashJoin [gram#" not in plan
+
+
 def test_passages_match_brute_force(spark):
     """Runs of few different words, so that passages repeat, touch and overlap."""
     rng = random.Random(1)
