@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.quality import profile_table
+from tessera.operators.quality import distinct_rows, profile_table
 from tessera.plans.quality import quality_issues
 
 
@@ -30,3 +30,8 @@ def test_each_score_counts_its_own_faults(spark):
 def test_price_feed_has_reports_outside_their_own_range(spark, sf001):
     found = {(r["dimension"], r["column_name"]): r["affected_rows"] for r in quality_issues(spark, sf001).collect()}
     assert found[("integrity", "price_order")] > 0
+
+
+def test_rows_differ_by_where_they_are_null(spark):
+    rows = [("a", None), (None, "a"), ("a", None), (None, None), (None, None), ("a", "a")]
+    assert distinct_rows(spark.createDataFrame(rows, "x string, y string"), ["x", "y"]) == 4
