@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import cleaning, finance, fuzzy, series
 from tessera.plans.cleaning_job import auto_clean
 from tessera.plans.verify import split_by_span
-from tessera.session import fresh_dir
+from tessera.session import cut_lineage, fresh_dir
 from tessera.sources.history import History
 
 AMOUNTS = {
@@ -89,3 +89,13 @@ def test_dates_survive_cleaning(spark):
     joined = cleaned.select("lot", F.col("day").alias("now")).join(df, "lot")
     assert joined.count() == 600 and joined.where(~F.col("now").eqNullSafe(F.col("day"))).count() == 0
     assert all(s.accepted for s in steps)
+
+
+def test_column_steps_do_not_write_the_table_again(spark):
+    rows = [(f"lot {k}", ["onion", "tomato"][k % 2], float(k % 17) if k % 9 else None) for k in range(200)]
+    written = []
+    keep = lambda df: written.append(df.columns) or cut_lineage(df)
+    cleaned, steps, _, after = auto_clean(spark.createDataFrame(rows + rows[:1], "lot string, crop string, price double"), checkpoint=keep)
+    assert [s.action for s in steps] == ["remove_duplicates", "median_imputation", "clamp_iqr_outliers"] and all(s.accepted for s in steps)
+    assert len(written) == 2  # the table as read and without its repeated row
+    assert after.rows == cleaned.count() == 200 and cleaned.where("price IS NULL").count() == 0
