essay_review_job: word runs are compared after one shuffle, not counted before it

Symptom: essay_review_job spilled to disk while it looked for the essays that share most text.
Evidence: The step counted every 8-word run in a hash table before the shuffle. Nearly all runs stand in one essay, so the table held a task's whole input and saved nothing; the runs were then shuffled again to be joined with the counts.
Fix: The runs are shuffled once and compared in sorted order where equal ones meet, by a window over the run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2006 -> 1321 s, shuffle 7.72 -> 2.92 GB, spill 1.01 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 920 -> 242 MB; at 6 GB of input CPU 14442 -> 6289 s, shuffle 48.22 -> 18.07 GB, spill 19.51 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 245 -> 76 s, peak JVM execution memory of a task 1548 -> 419 MB; with hot keys, at 1 GB of input CPU 2344 -> 1371 s, shuffle 7.72 -> 2.92 GB, spill 1.01 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 59 -> 22 s, peak JVM execution memory of a task 920 -> 242 MB.

@@ -80,14 +80,19 @@ def cross_copies(docs: DataFrame, key: str, text: str, n: int = 8) -> DataFrame:
     those documents. Pairs are made once per class and weighted by its n-grams,
     so a long passage costs no more than a short one.
 
+    Most n-grams stand in one document only, so counting them before they are
+    shuffled would hold nearly all of them in memory and save nothing: they are
+    shuffled once and compared where they meet, in sorted order.
+
     Every join is a merge join: Spark takes a table of n-grams to be about as
     large as the texts and would broadcast one that is many times larger.
     """
     grams = exploded_shingles(docs, [key], text, n)
     totals = grams.groupBy(key).agg(F.count(F.lit(1)).alias("n_a"))
-    holders = grams.groupBy("gram").agg(F.bit_xor(F.xxhash64(key)).alias("h1"), F.bit_xor(F.xxhash64(F.lit(1), F.col(key))).alias("h2"),
-                                        F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
-    classes = grams.join(holders.hint("merge"), "gram").groupBy("h1", "h2", "k", key).agg(F.count(F.lit(1)).alias("m"))
+    equal = Window.partitionBy("gram")
+    held = grams.select(key, "gram", F.bit_xor(F.xxhash64(key)).over(equal).alias("h1"),
+                        F.bit_xor(F.xxhash64(F.lit(1), F.col(key))).over(equal).alias("h2"), F.count(F.lit(1)).over(equal).alias("k"))
+    classes = held.where(F.col("k") > 1).groupBy("h1", "h2", "k", key).agg(F.count(F.lit(1)).alias("m"))
     a, b = (classes.withColumnsRenamed({key: f"essay_{side}"}) for side in "ab")
     pairs = (a.join(b.drop("m").hint("merge"), ["h1", "h2", "k"]).where(F.col("essay_a") < F.col("essay_b"))
              .groupBy("essay_a", "essay_b").agg(F.sum("m").alias("shared")))

@@ -40,6 +40,28 @@ def test_runs_of_sources_are_not_broadcast(spark, sf001, job):
     assert "SortMergeJoin [gram#" in plan and "BroadcastHashJoin [gram#" not in plan
 
 
+@pytest.mark.parametrize("job", [TP.essay_cross_copies, TP.essay_review_job])
+def test_runs_are_compared_after_the_shuffle(spark, sf001, job):
+    """Most n-grams stand in one essay: a task that counts them before the shuffle holds nearly all it reads."""
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "bit_xor" in plan and "partial_bit_xor" not in plan
+
+
+def test_copies_match_brute_force(spark):
+    """Texts of few different words, one without a key, others null, empty, short or equal."""
+    rng = random.Random(2)
+    docs = [(i, " ".join(rng.choice("ab") for _ in range(rng.randrange(30)))) for i in range(20)]
+    docs += [(30, None), (31, ""), (32, "a b"), (33, "A  b, a b a"), (34, "a b a b a"), (None, "a b a b a")]
+    grams = {}
+    for i, text in docs:
+        w = re.findall("[ab]", (text or "").lower())
+        grams[i] = {tuple(w[k:k + 4]) for k in range(len(w) - 3)}
+    del grams[None]
+    want = [(a, b, len(x & y), 100.0 * len(x & y) / len(x)) for a, x in grams.items() for b, y in grams.items() if a < b and x & y]
+    got = TX.cross_copies(spark.createDataFrame(docs, "id long, t string"), "id", "t", n=4)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_passages_match_brute_force(spark):
     """Runs of few different words, so that passages repeat, touch and overlap."""
     rng = random.Random(1)
