@@ -47,6 +47,14 @@ def test_runs_are_compared_after_the_shuffle(spark, sf001, job):
     assert "bit_xor" in plan and "partial_bit_xor" not in plan
 
 
+def test_shared_runs_are_found_once(spark, sf01):
+    """Both essays of a pair come from one table, and no text of an n-gram is shuffled for it."""
+    found = TP.essay_cross_copies(spark, sf01)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"\bWindow \[", plan)) == 1 and "hashpartitioning(gram#" not in plan
+
+
 def test_copies_match_brute_force(spark):
     """Texts of few different words, one without a key, others null, empty, short or equal."""
     rng = random.Random(2)
