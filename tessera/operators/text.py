@@ -46,6 +46,10 @@ def exploded_shingles(df: DataFrame, keys: Sequence[str], text: str, n: int) ->
     return with_shingles(df.select(*keys, text), text, n).select(*keys, F.explode("grams").alias("gram"))
 
 
+#: Different short hashes of n-grams. All of them take 42 MB in a broadcast.
+SHORT_HASHES = 1 << 20
+
+
 def source_overlap(docs: DataFrame, doc_keys: Sequence[str], doc_text: str, sources: DataFrame, source_key: str,
                    source_text: str, n: int = 5) -> DataFrame:
     """Percent of each document's distinct word n-grams found in any source,
@@ -54,14 +58,21 @@ def source_overlap(docs: DataFrame, doc_keys: Sequence[str], doc_text: str, sour
     The source side is reduced to one row per n-gram holding its source ids,
     so the join emits one row per document n-gram, never one per source. It is
     a merge join, as in :func:`cross_copies`.
+
+    Most n-grams of documents stand in no source. Those whose short hash no
+    source has are left out before the shuffle. There are ``SHORT_HASHES`` such
+    hashes at most, however large the sources are, so they can be broadcast.
     """
     keys = list(doc_keys)
     base = with_shingles(docs.select(*keys, doc_text), doc_text, n).select(*keys, "grams")
     totals = base.select(*keys, F.size("grams").alias("n_grams"))
     doc_grams = base.select(*keys, F.explode("grams").alias("gram"))
-    src = (exploded_shingles(sources, [source_key], source_text, n)
-           .groupBy("gram").agg(F.collect_set(source_key).alias("srcs")))
-    hits = doc_grams.join(src.hint("merge"), "gram")
+    src_grams = exploded_shingles(sources, [source_key], source_text, n)
+    src = src_grams.groupBy("gram").agg(F.collect_set(source_key).alias("srcs"))
+    short = F.pmod(F.xxhash64("gram"), F.lit(SHORT_HASHES)).alias("short")
+    known = src_grams.select(short).distinct()
+    likely = doc_grams.select("*", short).join(F.broadcast(known), "short", "left_semi").drop("short")
+    hits = likely.join(src.hint("merge"), "gram")
     per = hits.groupBy(*keys).agg(F.count(F.lit(1)).alias("found"),
                                   F.size(F.array_distinct(F.flatten(F.collect_list("srcs")))).alias("n_sources"))
     out = totals.join(per, keys, "left")

@@ -55,6 +55,36 @@ def test_shared_runs_are_found_once(spark, sf01):
     assert len(re.findall(r"\bWindow \[", plan)) == 1 and "hashpartitioning(gram#" not in plan
 
 
+def test_runs_of_no_source_are_not_shuffled(spark, sf001):
+    """The broadcast short hashes are as many as they can be at any size of the sources, or fewer."""
+    plan = TP.essay_source_overlap(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[short#\w+\], \[short#\w+\], LeftSemi", plan)
+
+
+@pytest.mark.parametrize("hashes", [1, 3, TX.SHORT_HASHES])
+def test_overlap_matches_brute_force(spark, monkeypatch, hashes):
+    """Also if n-grams share their short hashes; one text has no key, others are null, empty, short or come twice."""
+    monkeypatch.setattr(TX, "SHORT_HASHES", hashes)
+    rng = random.Random(3)
+    text = lambda n: " ".join(rng.choice("abc") for _ in range(rng.randrange(n)))
+    docs = [(i, text(30)) for i in range(20)] + [(30, None), (31, ""), (32, "a b"), (33, "A  b, a b"), (None, "a b a b")]
+    sources = [(f"s{i}", text(12)) for i in range(6)] + [("s8", None), ("s9", "a b a b"), ("s9", "a b a b")]
+
+    def grams(t):
+        w = re.findall("[abc]", (t or "").lower())
+        return {tuple(w[k:k + 4]) for k in range(len(w) - 3)}
+
+    want = {}
+    for i, t in docs:
+        own, near = grams(t), {s for s, d in sources if grams(d) & grams(t)}
+        found = own & set().union(*(grams(d) for _, d in sources))
+        # A row without a key finds no partner in the last join.
+        want[i] = (0.0, 0) if i is None or not own else (100.0 * len(found) / len(own), len(near))
+    got = TX.source_overlap(spark.createDataFrame(docs, "id long, t string"), ["id"], "t",
+                            spark.createDataFrame(sources, "source string, d string"), "source", "d", n=4)
+    assert {r["id"]: (r["overlap_pct"], r["n_sources"]) for r in got.collect()} == want
+
+
 def test_copies_match_brute_force(spark):
     """Texts of few different words, one without a key, others null, empty, short or equal."""
     rng = random.Random(2)
